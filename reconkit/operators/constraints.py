@@ -2,9 +2,10 @@
 
 Parquet tables enforce no NOT NULL, key, foreign-key, CHECK or length rule, so
 each rule family is an operator returning the offending rows as
-``(table_name, rule, row_key)``. Each table is scanned once per family: every
-rule of the family becomes an element of an array of failed rule names, which
-is exploded (only offending rows produce output) and de-duplicated.
+``(table_name, rule, row_key)``. Every rule becomes an element of an array of
+failed rule names, which is exploded (only offending rows produce output) and
+de-duplicated, so a table is scanned once per family, and once in all for
+:func:`all_violations`.
 """
 
 from __future__ import annotations
@@ -77,9 +78,6 @@ def length_rules(table: str) -> list[tuple[str, Column]]:
     return [(c, F.length(c) > limit) for tn, c, limit in LENGTHS if tn == table]
 
 
-ROW_RULES: dict[str, list[tuple[str, Column]]] = {}
-
-
 def row_rules(table: str) -> list[tuple[str, Column]]:
     if table == "reconciliation_runs":
         return [("period_start_after_end", F.col("period_start_date") > F.col("period_end_date"))]
@@ -159,12 +157,27 @@ def foreign_key_violations(t: Tables) -> DataFrame:
     return _union(parts)
 
 
+ROW_LEVEL_FAMILIES = (
+    ("null", null_rules),
+    ("domain", domain_rules),
+    ("range", range_rules),
+    ("row", row_rules),
+    ("length", length_rules),
+)
+
+
+def table_violations(t: Tables, name: str) -> DataFrame:
+    """Every row-level violation of one table from a single scan; rules named ``family:column``."""
+    rules = [(f"{family}:{rule}", pred) for family, rules_of in ROW_LEVEL_FAMILIES for rule, pred in rules_of(name)]
+    return _flagged(t[name], name, rules)
+
+
 def all_violations(t: Tables) -> DataFrame:
-    """Every (table, rule, key) violation of the row-level rule families."""
-    return _union([
-        null_violations(t), foreign_key_violations(t), domain_violations(t),
-        range_violations(t), row_rule_violations(t), type_violations(t),
-    ])
+    """Every (table, rule, key) violation: one scan per table for the row-level
+    families plus one anti-join per foreign key."""
+    row_level = [table_violations(t, name) for name in TABLE_NAMES]
+    fk = foreign_key_violations(t).withColumn("rule", F.concat(F.lit("foreign_key:"), F.col("rule")))
+    return _union(row_level + [fk])
 
 
 __all__ = [

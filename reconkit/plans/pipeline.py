@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from reconkit.operators import checks, constraints
 from reconkit.plans import quality, validation
 from reconkit.plans.common import DEFAULT_AS_OF
-from reconkit.session import job_output_dir
+from reconkit.session import job_output_dir, remove_own_folder
 from reconkit.sources.schemas import LOAD_ORDER, primary_key
 from reconkit.sources.tables import Tables, load_tables
 from reconkit.sources.writers import write_table
@@ -88,29 +89,39 @@ def split_valid(t: Tables, name: str, violations: DataFrame) -> tuple[DataFrame,
     return flagged, violations.where(F.col("table_name") == name), dup_rows
 
 
-def load_and_validate(spark: SparkSession, t: Tables, out_dir: str) -> DataFrame:
+def _load_one(spark: SparkSession, t: Tables, name: str, violations: DataFrame, out_dir: str) -> tuple:
+    flagged, bad_rows, dup_rows = split_valid(t, name, violations)
+    stage = f"{out_dir}/_stage/{name}"
+    write_table(flagged, stage)
+    staged = spark.read.parquet(stage)
+    counts = staged.agg(
+        F.count(F.lit(1)).alias("distinct_rows"), F.count_if(F.col("_rejected")).alias("rejected_rows")
+    ).first()
+    write_table(staged.where(~F.col("_rejected")).drop("_rejected"), f"{out_dir}/tables/{name}.parquet")
+    loaded = spark.read.parquet(f"{out_dir}/tables/{name}.parquet").count()
+    summary = (name, t[name].count(), counts.distinct_rows, counts.rejected_rows, loaded)
+    return summary, bad_rows.unionByName(dup_rows)
+
+
+def load_and_validate(spark: SparkSession, t: Tables, out_dir: str, parallelism: int = 3) -> DataFrame:
     """Validate all nine tables, quarantine offending rows, write valid rows; one count row per table.
 
     All rules are evaluated on the raw input before anything is written, so
-    foreign keys are judged against the raw parent tables. Tables are written
-    with overwrite, so a restart after a stop rewrites the same tables.
+    foreign keys are judged against the raw parent tables. Each table's
+    distinct rows are flagged and staged once; its counts and its valid rows
+    are read from that stage. The nine tables are independent jobs and are
+    submitted concurrently. Tables are written with overwrite, so a restart
+    after a stop rewrites the same tables.
     """
     violations = constraints.all_violations(t)
     write_table(violations, f"{out_dir}/_violations")
     violations = spark.read.parquet(f"{out_dir}/_violations")
-    summaries = []
-    quarantine = []
-    for name in LOAD_ORDER:
-        flagged, bad_rows, dup_rows = split_valid(t, name, violations)
-        counts = flagged.agg(
-            F.count(F.lit(1)).alias("distinct_rows"), F.count_if(F.col("_rejected")).alias("rejected_rows")
-        ).first()
-        write_table(flagged.where(~F.col("_rejected")).drop("_rejected"), f"{out_dir}/tables/{name}.parquet")
-        loaded = spark.read.parquet(f"{out_dir}/tables/{name}.parquet").count()
-        summaries.append((name, t[name].count(), counts.distinct_rows, counts.rejected_rows, loaded))
-        quarantine.append(bad_rows.unionByName(dup_rows))
-    write_table(reduce(DataFrame.unionByName, quarantine), f"{out_dir}/quarantine")
-    return spark.createDataFrame(summaries, LOAD_SUMMARY_SCHEMA)
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        done = list(pool.map(lambda name: _load_one(spark, t, name, violations, out_dir), LOAD_ORDER))
+    write_table(reduce(DataFrame.unionByName, [q for _, q in done]), f"{out_dir}/quarantine")
+    remove_own_folder(spark, f"{out_dir}/_stage")
+    remove_own_folder(spark, f"{out_dir}/_violations")
+    return spark.createDataFrame([s for s, _ in done], LOAD_SUMMARY_SCHEMA)
 
 
 def load_and_validate_tables(spark: SparkSession, data_dir: str) -> DataFrame:

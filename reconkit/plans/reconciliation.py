@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reconkit.operators.matching import PASSES, RESULT_COLUMNS, reconcile
 from reconkit.plans.common import LATEST_STATEMENT_LINES_SQL
-from reconkit.session import checkpoint_dir, job_output_dir, unique_suffix
+from reconkit.session import checkpoint_dir, job_output_dir, remove_own_folder, unique_suffix
 from reconkit.sources.tables import Tables, load_tables
 from reconkit.sources.writers import assign_ids, max_id, write_table
 
@@ -32,14 +32,6 @@ def stage_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_dir(spark)}/reconkit-stages/{job}-{unique_suffix()}"
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created (never a path from an argument, setting or the data)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
-
-
 def results_snapshot(results: DataFrame, t: Tables, created_at: dt.datetime, first_id: int) -> DataFrame:
     """Result rows in the layout of the results table, with new ids from ``first_id``."""
     types = t.exception_types.select("exception_type_id", F.col("exception_code").alias("_code"))

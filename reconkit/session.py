@@ -67,3 +67,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def unique_suffix() -> str:
     return uuid.uuid4().hex[:12]
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder the calling job created in this run (never a path from an argument or the data)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hpath, True)
