@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from reconkit.operators.matching import reconcile
@@ -55,3 +56,33 @@ def test_output_independent_of_partitioning(spark, small_dir):
     b = reconcile(t.internal_transactions.repartition(3), t.external_transactions.repartition(5).orderBy("amount"),
                   t.reconciliation_runs)
     assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_split_path_gives_the_same_pairs(spark, small_dir, odd_dir, which):
+    d = small_dir if which == "small" else odd_dir
+    t = load_tables(spark, d)
+    regular = reconcile(t.internal_transactions, t.external_transactions, t.reconciliation_runs)
+    expected = sorted(map(tuple, regular.collect()), key=repr)
+    spark.conf.set("spark.reconkit.hotGroupRows", "0")
+    try:
+        split = reconcile(t.internal_transactions, t.external_transactions, t.reconciliation_runs)
+        got = sorted(map(tuple, split.collect()), key=repr)
+    finally:
+        spark.conf.unset("spark.reconkit.hotGroupRows")
+    assert got == expected
+
+
+def test_split_row_number_matches_window(spark):
+    from pyspark.sql import Window
+
+    from reconkit.operators.ranking import split_row_number
+
+    # Made-up rows: one group holding most rows, several small ones.
+    rows = [("hot", i % 7, i) for i in range(400)] + [(f"g{i % 5}", i % 3, 1000 + i) for i in range(40)]
+    df = spark.createDataFrame(rows, "g string, o int, id long")
+    order = [F.col("o").asc(), F.col("id").asc()]
+    want = df.withColumn("_rn", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    got = split_row_number(df, ["g"], order, partitions=6)
+    assert sorted(map(tuple, got.select("g", "o", "id", "_rn").collect())) == sorted(
+        map(tuple, want.select("g", "o", "id", "_rn").collect()))
