@@ -343,3 +343,28 @@ def runs_without_results(runs: DataFrame, results: DataFrame) -> DataFrame:
     return runs.join(
         results.select("reconciliation_run_id"), "reconciliation_run_id", "left_anti"
     ).select("reconciliation_run_id", "run_date", "period_start_date", "period_end_date", "run_status")
+
+
+def statement_source_timeliness(external: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per statement source and value month: lines, lines arriving after their run, and how late.
+
+    A line's run is the one covering its value date (as for late lines); a
+    line is late when it was loaded after that run's date. ``late_share_pct``
+    is late lines over lines with a run, as a half-up percentage.
+    """
+    lines = latest_statement_lines(external).select("statement_source", "value_date", "created_at",
+                                                    "external_transaction_id")
+    with_run = assign_run(lines, "value_date", runs)
+    days_late = F.datediff(F.to_date("created_at"), F.col("run_date"))
+    late = F.col("run_date").isNotNull() & (days_late > 0)
+    return (
+        with_run.groupBy("statement_source", month_start("value_date").alias("value_month"))
+        .agg(
+            F.count(F.lit(1)).alias("line_count"),
+            F.count_if(F.col("run_date").isNotNull()).alias("lines_with_run"),
+            F.count_if(late).alias("late_count"),
+            F.avg(F.when(late, days_late)).cast("double").alias("average_days_late"),
+            F.max(F.when(late, days_late)).alias("max_days_late"),
+        )
+        .withColumn("late_share_pct", percent_2dp("late_count", "lines_with_run"))
+    )

@@ -282,3 +282,31 @@ RUNS_WITHOUT_RESULTS_SQL = """
 SELECT reconciliation_run_id, run_date, period_start_date, period_end_date, run_status
 FROM reconciliation_runs ru
 WHERE NOT EXISTS (SELECT 1 FROM reconciliation_results r WHERE r.reconciliation_run_id = ru.reconciliation_run_id)"""
+
+
+def statement_source_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how late each statement source delivers lines after their run, per month."""
+    t = load_tables(spark, data_dir)
+    return analytics.statement_source_timeliness(t.external_transactions, t.reconciliation_runs)
+
+
+STATEMENT_SOURCE_TIMELINESS_SQL = "WITH " + LATEST_STATEMENT_LINES_SQL + """,
+cand AS (
+    SELECT e.external_transaction_id, ru.run_date,
+           row_number() OVER (PARTITION BY e.external_transaction_id ORDER BY ru.reconciliation_run_id DESC) AS rn
+    FROM latest_lines e JOIN reconciliation_runs ru
+      ON e.value_date BETWEEN ru.period_start_date AND ru.period_end_date AND ru.run_status <> 'FAILED'
+),
+l AS (
+    SELECT e.statement_source, date_trunc('month', e.value_date)::DATE AS value_month, c.run_date,
+           CAST(CAST(e.created_at AS DATE) - c.run_date AS INTEGER) AS days_late
+    FROM latest_lines e LEFT JOIN cand c ON c.external_transaction_id = e.external_transaction_id AND c.rn = 1
+)
+SELECT statement_source, value_month, count(*) AS line_count,
+       count(run_date) AS lines_with_run,
+       count(*) FILTER (WHERE run_date IS NOT NULL AND days_late > 0) AS late_count,
+       avg(days_late) FILTER (WHERE run_date IS NOT NULL AND days_late > 0)::DOUBLE AS average_days_late,
+       max(days_late) FILTER (WHERE run_date IS NOT NULL AND days_late > 0) AS max_days_late,
+       CASE WHEN count(run_date) > 0 THEN """ + percent_sql(
+    "count(*) FILTER (WHERE run_date IS NOT NULL AND days_late > 0)", "count(run_date)") + """ END AS late_share_pct
+FROM l GROUP BY 1, 2"""

@@ -29,6 +29,8 @@ CASES = [
     ("multi_result_transactions", analytics.multi_result_transactions, analytics.MULTI_RESULT_TRANSACTIONS_SQL, False),
     ("late_statement_lines", analytics.late_statement_lines, analytics.LATE_STATEMENT_LINES_SQL, False),
     ("runs_without_results", analytics.runs_without_results, analytics.RUNS_WITHOUT_RESULTS_SQL, False),
+    ("statement_source_timeliness", analytics.statement_source_timeliness,
+     analytics.STATEMENT_SOURCE_TIMELINESS_SQL, False),
 ]
 
 
