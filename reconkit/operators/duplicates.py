@@ -1,13 +1,14 @@
 """Duplicate bookings and duplicate statement lines.
 
 A duplicate group is two or more rows whose key fields are identical (NULLs
-group together). Counting groups is a partial (map-side) aggregate; the member
-id list is built only for the groups that survive the ``count > 1`` filter.
+group together). Counting groups (for the control figures) is a partial
+(map-side) aggregate; member id lists are built only for rows of groups that
+survive the ``count > 1`` filter.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reconkit.functions.columns import id_list
@@ -25,10 +26,20 @@ EXTERNAL_DUPLICATE_KEY = (
 
 
 def _groups(df: DataFrame, key: tuple[str, ...], id_col: str, ids_name: str, sort_col: str) -> DataFrame:
+    """Groups of two or more rows with their size and sorted member ids.
+
+    Group sizes come from a window count on the key, so the rows are shuffled
+    once; only members of real groups reach ``collect_list``, whose grouping
+    reuses that partitioning instead of shuffling again.
+    """
+    members = (
+        df.select(*key, id_col)
+        .withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy(*key)))
+        .where(F.col("_size") > 1)
+    )
     return (
-        df.groupBy(*key)
+        members.groupBy(*key)
         .agg(F.count(F.lit(1)).alias("duplicate_count"), F.collect_list(id_col).alias("_ids"))
-        .where(F.col("duplicate_count") > 1)
         .withColumn(ids_name, id_list(F.col("_ids")))
         .drop("_ids")
         .orderBy(F.col("duplicate_count").desc(), F.col(sort_col).asc_nulls_first(), ids_name)
