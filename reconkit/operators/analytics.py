@@ -368,3 +368,13 @@ def statement_source_timeliness(external: DataFrame, runs: DataFrame) -> DataFra
         )
         .withColumn("late_share_pct", percent_2dp("late_count", "lines_with_run"))
     )
+
+
+def break_age_by_fund(open_detail: DataFrame, threshold: int = DEFAULT_AGING_THRESHOLD_DAYS) -> DataFrame:
+    """Per fund and priority: open breaks, their mean and oldest age, and how many are aged."""
+    return open_detail.groupBy("fund_code", "exception_priority").agg(
+        F.count(F.lit(1)).alias("open_break_count"),
+        F.avg("days_open").cast("double").alias("average_days_open"),
+        F.max("days_open").alias("max_days_open"),
+        F.count_if(F.col("days_open") > threshold).alias("aged_count"),
+    )

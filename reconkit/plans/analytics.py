@@ -310,3 +310,15 @@ SELECT statement_source, value_month, count(*) AS line_count,
        CASE WHEN count(run_date) > 0 THEN """ + percent_sql(
     "count(*) FILTER (WHERE run_date IS NOT NULL AND days_late > 0)", "count(run_date)") + """ END AS late_share_pct
 FROM l GROUP BY 1, 2"""
+
+
+def break_age_by_fund(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Open-break age per fund and priority, to compare service levels across funds."""
+    return analytics.break_age_by_fund(detail_where(load_tables(spark, data_dir), as_of, is_open()))
+
+
+BREAK_AGE_BY_FUND_SQL = "WITH " + RECONCILIATION_DETAIL_SQL + """
+SELECT fund_code, exception_priority, count(*) AS open_break_count,
+       avg(days_open)::DOUBLE AS average_days_open, max(days_open) AS max_days_open,
+       count(*) FILTER (WHERE days_open > 5) AS aged_count
+FROM detail WHERE break_status IN ('OPEN', 'ESCALATED') GROUP BY 1, 2"""

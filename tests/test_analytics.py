@@ -31,6 +31,7 @@ CASES = [
     ("runs_without_results", analytics.runs_without_results, analytics.RUNS_WITHOUT_RESULTS_SQL, False),
     ("statement_source_timeliness", analytics.statement_source_timeliness,
      analytics.STATEMENT_SOURCE_TIMELINESS_SQL, False),
+    ("break_age_by_fund", analytics.break_age_by_fund, analytics.BREAK_AGE_BY_FUND_SQL, False),
 ]
 
 
