@@ -14,8 +14,9 @@ grow with the business. No join is hinted: Spark broadcasts a side only when
 the scan's size statistics (or, with AQE, the materialised shuffle) fall under
 ``spark.sql.autoBroadcastJoinThreshold``, which is the size check. The two
 transaction lookups are shuffle joins on the transaction ids; statement lines
-are reduced to one version per id by a window that leaves them already
-hash-partitioned on that id.
+are first narrowed to the ids the results name (a semi-join AQE can
+broadcast when that set is small) and reduced to one version per id by a
+window, which leaves them hash-partitioned on the id for the lookup join.
 """
 
 from __future__ import annotations
@@ -87,7 +88,15 @@ def enrich_outline(outline: DataFrame, t: Tables, as_of: str | dt.date) -> DataF
         F.col("settlement_date").alias("internal_settlement_date"),
         F.col("booking_date").alias("internal_booking_date"),
     )
-    external = latest_statement_lines(t.external_transactions).select(
+    # Only the lines these results name need a version choice. The semi-join
+    # and the version window both key on the line id, so they share one
+    # shuffle; when the id set is small AQE broadcasts it and unneeded lines
+    # are dropped before any shuffle.
+    wanted = outline.select(F.col("external_transaction_id").alias("_wanted_e")).where(
+        F.col("_wanted_e").isNotNull())
+    named = t.external_transactions.join(
+        wanted, t.external_transactions["external_transaction_id"] == wanted["_wanted_e"], "left_semi")
+    external = latest_statement_lines(named).select(
         F.col("external_transaction_id").alias("_e_id"),
         F.col("account_id").alias("_e_account"),
         F.col("external_reference"),
