@@ -378,3 +378,32 @@ def break_age_by_fund(open_detail: DataFrame, threshold: int = DEFAULT_AGING_THR
         F.max("days_open").alias("max_days_open"),
         F.count_if(F.col("days_open") > threshold).alias("aged_count"),
     )
+
+
+def matched_value_by_currency(detail: DataFrame) -> DataFrame:
+    """Per currency and reconciliation month: matched value against the value still in breaks.
+
+    The currency is the ledger side's, else the statement side's; the value of
+    a result is its ledger amount, else its statement amount. Amounts are
+    never converted between currencies.
+    """
+    value = F.coalesce("internal_amount", "external_amount")
+    zero = F.lit(0).cast(_DEC28)
+
+    def total(pred):
+        return F.coalesce(F.sum(F.when(pred, value)).cast(_DEC28), zero)
+
+    matched = F.col("match_status") == "MATCHED"
+    unmatched = F.col("match_status") == "UNMATCHED"
+    other = ~F.coalesce(F.col("match_status").isin("MATCHED", "UNMATCHED"), F.lit(False))
+    return detail.groupBy(
+        F.coalesce("internal_currency", "external_currency").alias("currency"),
+        month_start("period_end_date").alias("reconciliation_month"),
+    ).agg(
+        F.count_if(matched).alias("matched_count"),
+        total(matched).alias("matched_value"),
+        F.count_if(unmatched).alias("unmatched_count"),
+        total(unmatched).alias("unmatched_value"),
+        F.count_if(other).alias("exception_count"),
+        total(other).alias("exception_value"),
+    )

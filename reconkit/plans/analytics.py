@@ -322,3 +322,24 @@ SELECT fund_code, exception_priority, count(*) AS open_break_count,
        avg(days_open)::DOUBLE AS average_days_open, max(days_open) AS max_days_open,
        count(*) FILTER (WHERE days_open > 5) AS aged_count
 FROM detail WHERE break_status IN ('OPEN', 'ESCALATED') GROUP BY 1, 2"""
+
+
+def matched_value_by_currency(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Matched, unmatched and other exception value per currency and month, without conversion."""
+    return analytics.matched_value_by_currency(reconciliation_detail(load_tables(spark, data_dir), as_of))
+
+
+MATCHED_VALUE_BY_CURRENCY_SQL = "WITH " + RECONCILIATION_DETAIL_SQL + """
+SELECT coalesce(internal_currency, external_currency) AS currency,
+       date_trunc('month', period_end_date)::DATE AS reconciliation_month,
+       count(*) FILTER (WHERE match_status = 'MATCHED') AS matched_count,
+       CAST(coalesce(sum(coalesce(internal_amount, external_amount)) FILTER (WHERE match_status = 'MATCHED'), 0)
+            AS DECIMAL(28,2)) AS matched_value,
+       count(*) FILTER (WHERE match_status = 'UNMATCHED') AS unmatched_count,
+       CAST(coalesce(sum(coalesce(internal_amount, external_amount)) FILTER (WHERE match_status = 'UNMATCHED'), 0)
+            AS DECIMAL(28,2)) AS unmatched_value,
+       count(*) FILTER (WHERE match_status IS NULL OR match_status NOT IN ('MATCHED', 'UNMATCHED')) AS exception_count,
+       CAST(coalesce(sum(coalesce(internal_amount, external_amount))
+                FILTER (WHERE match_status IS NULL OR match_status NOT IN ('MATCHED', 'UNMATCHED')), 0)
+            AS DECIMAL(28,2)) AS exception_value
+FROM detail GROUP BY 1, 2"""

@@ -32,6 +32,8 @@ CASES = [
     ("statement_source_timeliness", analytics.statement_source_timeliness,
      analytics.STATEMENT_SOURCE_TIMELINESS_SQL, False),
     ("break_age_by_fund", analytics.break_age_by_fund, analytics.BREAK_AGE_BY_FUND_SQL, False),
+    ("matched_value_by_currency", analytics.matched_value_by_currency,
+     analytics.MATCHED_VALUE_BY_CURRENCY_SQL, False),
 ]
 
 
