@@ -69,7 +69,8 @@ RUN_VALIDATION_SUITE_SQL = "\nUNION ALL\n".join([
 def split_valid(t: Tables, name: str, violations: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(distinct rows flagged ``_rejected``, quarantine rows, duplicate-key quarantine rows) of one table."""
     pk = primary_key(name)
-    distinct = t[name].distinct()
+    # Distinct rows with how many raw copies each had: one aggregation gives both counts.
+    distinct = t[name].groupBy(*t[name].columns).agg(F.count(F.lit(1)).alias("_copies"))
     bad = violations.where(F.col("table_name") == name).select(F.col("row_key").alias("_bad_key")).distinct()
     dup = (
         distinct.where(F.col(pk).isNotNull()).groupBy(pk).agg(F.count(F.lit(1)).alias("_n"))
@@ -95,15 +96,17 @@ def _load_one(spark: SparkSession, t: Tables, name: str, violations: DataFrame,
     write_table(flagged, stage)
     staged = spark.read.parquet(stage)
     counts = staged.agg(
-        F.count(F.lit(1)).alias("distinct_rows"), F.count_if(F.col("_rejected")).alias("rejected_rows")
+        F.sum("_copies").alias("raw_rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.count_if(F.col("_rejected")).alias("rejected_rows"),
     ).first()
-    write_table(staged.where(~F.col("_rejected")).drop("_rejected"), f"{out_dir}/tables/{name}.parquet")
+    write_table(staged.where(~F.col("_rejected")).drop("_rejected", "_copies"), f"{out_dir}/tables/{name}.parquet")
     loaded = spark.read.parquet(f"{out_dir}/tables/{name}.parquet").count()
-    summary = (name, t[name].count(), counts.distinct_rows, counts.rejected_rows, loaded)
+    summary = (name, counts.raw_rows or 0, counts.distinct_rows, counts.rejected_rows, loaded)
     return summary, bad_rows.unionByName(dup_rows)
 
 
-def load_and_validate(spark: SparkSession, t: Tables, out_dir: str, parallelism: int = 3) -> DataFrame:
+def load_and_validate(spark: SparkSession, t: Tables, out_dir: str, parallelism: int = 4) -> DataFrame:
     """Validate all nine tables, quarantine offending rows, write valid rows; one count row per table.
 
     All rules are evaluated on the raw input before anything is written, so
