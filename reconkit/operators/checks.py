@@ -17,7 +17,6 @@ from reconkit.functions.columns import (
     DEFAULT_AGING_THRESHOLD_DAYS,
     MISMATCH_CODES,
     REQUIRED_MATCH_STATUS,
-    days_open,
     is_blank,
     is_closed,
     is_open,
@@ -255,9 +254,3 @@ def incorrect_date_differences(t: Tables) -> DataFrame:
         .orderBy("reconciliation_result_id")
     )
 
-
-__all__ = [
-    "integrity_checks", "result_checks", "operational_controls", "blank_internal_references",
-    "blank_external_references", "fund_account_mismatches", "incorrect_amount_differences",
-    "incorrect_date_differences", "days_open",
-]

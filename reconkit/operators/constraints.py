@@ -20,7 +20,6 @@ from reconkit.sources.schemas import (
     FOREIGN_KEYS,
     LENGTHS,
     RANGES,
-    SCHEMAS,
     TABLE_NAMES,
     UNIQUE_KEYS,
     primary_key,
@@ -179,9 +178,3 @@ def all_violations(t: Tables) -> DataFrame:
     fk = foreign_key_violations(t).withColumn("rule", F.concat(F.lit("foreign_key:"), F.col("rule")))
     return _union(row_level + [fk])
 
-
-__all__ = [
-    "null_violations", "key_violations", "foreign_key_violations", "domain_violations",
-    "range_violations", "row_rule_violations", "type_violations", "all_violations",
-    "VIOLATION_COLUMNS", "SCHEMAS",
-]

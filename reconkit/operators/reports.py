@@ -13,9 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reconkit.functions.columns import (
-    CLOSED_STATUSES,
     DEFAULT_AGING_THRESHOLD_DAYS,
-    OPEN_STATUSES,
     aging_bucket,
     exact_average_2dp,
     is_closed,
@@ -243,10 +241,3 @@ def exception_summary_report(outline: DataFrame) -> DataFrame:
 def accuracy_by_run(outline: DataFrame) -> DataFrame:
     return reconciliation_accuracy(outline).orderBy("run_date", "reconciliation_run_id")
 
-
-__all__ = [
-    "CLOSED_STATUSES", "OPEN_STATUSES", "open_breaks", "aged_exceptions", "monthly_summary",
-    "exception_summary", "reconciliation_accuracy", "matched_transactions", "amount_mismatches",
-    "date_mismatches", "currency_mismatches", "reference_mismatches", "open_break_worklist",
-    "aged_exception_list", "aged_by_severity", "full_detail", "with_aging",
-]

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from reconkit.operators.matching import reconcile
 from reconkit.plans import reconciliation
-from reconkit.sources.schemas import SCHEMAS
 from reconkit.sources.tables import load_tables
 from tests.oracle import assert_same
 
