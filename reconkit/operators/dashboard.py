@@ -21,11 +21,6 @@ OPEN_FACETS = ("exception_code", "exception_priority", "break_status")
 AGED_FACETS = ("aging_bucket", "exception_priority")
 
 
-def _count_where(predicate) -> F.Column:
-    """``count_if`` of a predicate; 0 when the frame lacks the column it needs."""
-    return F.lit(0).cast("long") if predicate is None else F.count_if(predicate)
-
-
 def high_priority_predicate(df: DataFrame):
     """True for a high-priority label; None when the frame has no priority column."""
     if "exception_priority" not in df.columns:
@@ -43,18 +38,28 @@ def open_reference_mismatch_predicate(df: DataFrame):
 def kpi_summary(open_rows: DataFrame, aged_rows: DataFrame, matched_rows: DataFrame) -> DataFrame:
     """One row of the five headline counts, taken before any facet filter.
 
-    Three global aggregates, each a single row, combined side by side.
+    The three inputs are tagged and unioned, then counted by one global
+    aggregate (partial per task), so no join is needed.
     """
-    open_counts = open_rows.agg(
-        F.count(F.lit(1)).alias("open_breaks"),
-        _count_where(high_priority_predicate(open_rows)).alias("high_priority_open"),
-        _count_where(open_reference_mismatch_predicate(open_rows)).alias("open_reference_mismatches"),
+    def tagged(df: DataFrame, tag: str, high, ref_mismatch) -> DataFrame:
+        return df.select(
+            F.lit(tag).alias("_src"),
+            (high if high is not None else F.lit(False)).alias("_high"),
+            (ref_mismatch if ref_mismatch is not None else F.lit(False)).alias("_ref"),
+        )
+
+    rows = (
+        tagged(open_rows, "open", high_priority_predicate(open_rows), open_reference_mismatch_predicate(open_rows))
+        .unionByName(tagged(aged_rows, "aged", None, None))
+        .unionByName(tagged(matched_rows, "matched", None, None))
     )
-    aged = aged_rows.agg(F.count(F.lit(1)).alias("aged_exceptions"))
-    matched = matched_rows.agg(F.count(F.lit(1)).alias("matched_transactions"))
-    return open_counts.crossJoin(aged).crossJoin(matched).select(
-        "open_breaks", "aged_exceptions", "high_priority_open", "open_reference_mismatches",
-        "matched_transactions",
+    is_open_row = F.col("_src") == "open"
+    return rows.agg(
+        F.count_if(is_open_row).alias("open_breaks"),
+        F.count_if(F.col("_src") == "aged").alias("aged_exceptions"),
+        F.count_if(is_open_row & F.coalesce(F.col("_high"), F.lit(False))).alias("high_priority_open"),
+        F.count_if(is_open_row & F.coalesce(F.col("_ref"), F.lit(False))).alias("open_reference_mismatches"),
+        F.count_if(F.col("_src") == "matched").alias("matched_transactions"),
     )
 
 

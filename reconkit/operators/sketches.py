@@ -43,14 +43,16 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:
     """Keys holding at least ``min_share`` of all rows, with their count and share.
 
     Counts are a partial aggregate (one row per key per task before the
-    shuffle), so they are exact; the total is a global count of one row.
-    Rows with a NULL key count in the total but are never reported.
+    shuffle), so they are exact. The total is one global count, brought to
+    the driver as a single number. Rows with a NULL key count in the total
+    but are never reported.
     """
-    total = df.agg(F.count(F.lit(1)).alias("_n"))
+    total = df.count()
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("estimated_break_count"))
+    if total == 0:
+        return counts.select(key, "estimated_break_count", F.lit(0.0).alias("estimated_share"))
     return (
-        counts.crossJoin(total)
-        .where(F.col("estimated_break_count") >= F.col("_n") * F.lit(min_share))
+        counts.where(F.col("estimated_break_count") >= F.lit(total * min_share))
         .select(key, "estimated_break_count",
-                (F.col("estimated_break_count") / F.col("_n")).cast("double").alias("estimated_share"))
+                (F.col("estimated_break_count") / F.lit(total)).cast("double").alias("estimated_share"))
     )
