@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reconkit.llm.decontamination import benchmark_hits
 from reconkit.llm.exact_dedup import exact_duplicates
 from reconkit.llm.mixing import mix_sources
+from reconkit.llm.near_dedup import near_duplicates
 from reconkit.llm.sharding import shard_documents
 
 SHARDS = 40
@@ -31,3 +33,13 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return shard_documents(_table(spark, data_dir, "documents"), SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component of near copies, by sets of four-word shingles."""
+    return near_duplicates(_table(spark, data_dir, "documents"), words=4, percent=80)
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of benchmark items, and whether that contaminates it."""
+    return benchmark_hits(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
