@@ -48,9 +48,20 @@ def golomb_decode(code: bytes) -> np.ndarray:
 def _messages(owners: int):
     span = -(-(1 << FINGERPRINT_BITS) // owners)
 
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch.column(0).to_numpy())
+            size += len(batch)
+            if size >= OWNED:
+                yield np.concatenate(held)
+                held, size = [], 0
+        if size:
+            yield np.concatenate(held)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(batches):
-            prints, times = np.unique(batch.column(0).to_numpy(), return_counts=True)
+        for number, own in enumerate(gathered(batches)):
+            prints, times = np.unique(own, return_counts=True)
             owner = prints // span
             cuts = np.flatnonzero(np.diff(owner, prepend=-1))
             groups = list(zip(cuts, [*cuts[1:], len(prints)], strict=True))
@@ -77,9 +88,12 @@ def _answer(table: pa.Table) -> pa.Table:
                      "bits": pa.array([np.packbits(m).tobytes() for m in marks], pa.binary())})
 
 
-def repeated_fingerprints(prints: DataFrame) -> DataFrame:
-    """Values of the one long column (0 to 2**48 - 1) that occur more than once, as column ``print``."""
-    owners = max(1, -(-prints.count() // OWNED), int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def repeated_fingerprints(prints: DataFrame, about: int) -> DataFrame:
+    """Values of the one long column (0 to 2**48 - 1) that occur more than once, as column ``print``.
+
+    ``about`` is the expected number of rows and sets how many owners there are.
+    """
+    owners = max(-(-about // OWNED), int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     span, send = _messages(owners)
     sent = staged(prints.mapInArrow(send, "sender long, owner long, prints binary, twice binary"), "fingerprints")
     answers = sent.groupBy("owner").applyInArrow(_answer, "sender long, owner long, bits binary")
@@ -108,7 +122,7 @@ def exact_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -
     mark = F.shiftrightunsigned(F.xxhash64("_text"), 64 - FINGERPRINT_BITS)
     texts = docs.select(F.col(key).alias("_key"), normal.alias("_text")).withColumn("_print", mark)
     slim = staged(texts.select("_key", "_print", F.sha2(F.col("_text"), 256).alias("text_sha256")), "text-digests")
-    suspects = key_filter(repeated_fingerprints(slim.select("_print")), "print")
+    suspects = key_filter(repeated_fingerprints(slim.select("_print"), slim.count()), "print")
     groups = (may_contain(texts, suspects, F.col("_print"), "_suspect").where("_suspect")
               .groupBy("_text").agg(F.min("_key").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
               .where("group_size > 1")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reconkit.llm.ordering import take_in_order
 from reconkit.llm.staging import staged
 
 MAX_PASSES = 3
@@ -81,21 +82,15 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), s
               .withColumn("_finish", F.when(F.col("_words") > 0, F.least(F.col("_until") / F.col("target"), F.lit(1.0)))
                           .otherwise(F.lit(2.0))))
     by_time = ["_finish", "_source", "_pass", "_block", "_row"]
-    line = staged(offers.repartitionByRange(*by_time).withColumn("_part", F.spark_partition_id()), "mix-queue")
-
-    left, cut = budget, None
-    for part, words in sorted(line.groupBy("_part").agg(F.sum("_words")).collect()):
-        if words > left:
-            cut = part
-            break
-        left -= words
-    taken = F.col("_words")
-    if cut is not None:
-        so_far = F.sum("_words").over(Window.partitionBy("_part").orderBy(*by_time).rowsBetween(Window.unboundedPreceding, -1))
-        last = line.where(F.col("_part") == cut).withColumn(
-            "_words", F.greatest(F.lit(0), F.least(taken, F.lit(left) - F.coalesce(so_far, F.lit(0)))))
-        line = line.where(F.col("_part") < cut).unionByName(last).unionByName(
-            line.where(F.col("_part") > cut).withColumn("_words", F.lit(0).cast("long")))
+    line = take_in_order(offers, by_time, "_words", budget)
     return (line.groupBy("_source", "_block", "_row", "_key", "size", "source_size", "target")
             .agg(F.sum("_words").alias("taken"))
             .select(F.col("_key").alias(key), F.col("_source").alias(source), "size", "source_size", "target", "taken"))
+
+
+def repeat_documents(docs: DataFrame, mix: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The mixed corpus: whole rows of ``docs``, each as often as ``mix`` takes its words, to the nearest whole number."""
+    times = mix.where("2 * taken >= size and taken > 0").select(
+        F.col(key).alias("__key"), F.round(F.col("taken") / F.col("size")).cast("int").alias("__times"))
+    return (docs.join(times, F.col(key) == F.col("__key")).withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__times"))))
+            .select(docs.columns))

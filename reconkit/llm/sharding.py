@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reconkit.llm.staging import staged
@@ -64,30 +64,47 @@ def minimax_cuts(sizes: np.ndarray, shards: int) -> tuple[int, np.ndarray]:
     return low, np.array(cuts)
 
 
+def _block(text: Column) -> Column:
+    return F.pmod(F.xxhash64(F.coalesce(text, F.lit(""))), F.lit(BLOCKS)).cast("int")
+
+
+def _size(text: Column) -> Column:
+    return (F.octet_length(F.coalesce(text, F.lit(""))) + ROW_BYTES).cast("long")
+
+
+def _with_shard(df: DataFrame, sizes: DataFrame, shards: int, block: Column) -> DataFrame:
+    """``df`` with the ``shard`` of each row's ``block``; ``sizes`` has ``__block`` and ``__size`` of all rows."""
+    atoms = sizes.groupBy("__block").agg(F.sum("__size").alias("size")).toPandas().sort_values("__block")
+    _, cuts = minimax_cuts(atoms["size"].to_numpy(), shards)
+    atoms["__shard"] = np.searchsorted(cuts, np.arange(len(atoms)), "right").astype("int32")
+    where = df.sparkSession.createDataFrame(pd.DataFrame(atoms[["__block", "__shard"]]), "__block int, __shard int")
+    placed = df.withColumn("__block", block).join(F.broadcast(where), "__block").drop("__block")
+    return placed.drop("shard").withColumnRenamed("__shard", "shard")
+
+
+def assign_shards(docs: DataFrame, shards: int, text: str = "text") -> DataFrame:
+    """``docs`` with one more column, ``shard`` (replaced if there is one); null texts count as empty."""
+    sizes = docs.select(_block(F.col(text)).alias("__block"), _size(F.col(text)).alias("__size"))
+    return _with_shard(docs, sizes, shards, _block(F.col(text)))
+
+
 def shard_documents(docs: DataFrame, shards: int, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Add ``size``, ``text_crc32``, ``shard`` and ``slot`` to ``key`` for every row of ``docs``.
+    """Every row of ``docs`` as its key, ``size``, ``text_crc32``, ``shard`` and ``slot``.
 
-    Null texts count as empty. Repeated rows and null keys keep a slot each;
+    Null texts count as empty. Repeated rows and null keys have a slot each;
     slots run from 0 without gaps in each shard. An empty table gives no rows.
     One group larger than an equal share fills a shard alone.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     slim = staged(docs.select(
-        F.col(key),
-        (F.octet_length(body) + ROW_BYTES).cast("long").alias("size"),
-        F.crc32(F.encode(body, "UTF-8")).alias("text_crc32"),
-        F.pmod(F.xxhash64(body), F.lit(BLOCKS)).cast("int").alias("_block"),
-        F.pmod(F.xxhash64(F.col(key)), F.lit(SLOT_BLOCKS)).cast("int").alias("_slots")), "shard-sizes")
-    spark = docs.sparkSession
-    atoms = slim.groupBy("_block").agg(F.sum("size").alias("size")).toPandas().sort_values("_block")
-    _, cuts = minimax_cuts(atoms["size"].to_numpy(), shards)
-    atoms["shard"] = np.searchsorted(cuts, np.arange(len(atoms)), "right").astype("int32")
-    where = spark.createDataFrame(pd.DataFrame(atoms[["_block", "shard"]]), "_block int, shard int")
-    placed = slim.join(F.broadcast(where), "_block")
+        F.col(key).alias("_key"), _size(F.col(text)).alias("__size"), F.crc32(F.encode(body, "UTF-8")).alias("text_crc32"),
+        _block(F.col(text)).alias("_of"), F.pmod(F.xxhash64(F.col(key)), F.lit(SLOT_BLOCKS)).cast("int").alias("_slots")), "shard-sizes")
+    placed = _with_shard(slim, slim.withColumnRenamed("_of", "__block"), shards, F.col("_of"))
     counts = placed.groupBy("shard", "_slots").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("shard").orderBy("_slots").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("shard", "_slots", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    order = Window.partitionBy("shard", "_slots").orderBy(key, "text_crc32", "size")
+    order = Window.partitionBy("shard", "_slots").orderBy("_key", "text_crc32", "__size")
     return (placed.withColumn("_row", F.row_number().over(order))
             .join(starts, ["shard", "_slots"])
-            .select(key, "size", "text_crc32", "shard", (F.col("_start") + F.col("_row") - 1).alias("slot")))
+            .select(F.col("_key").alias(key), F.col("__size").alias("size"), "text_crc32", "shard",
+                    (F.col("_start") + F.col("_row") - 1).alias("slot")))

@@ -42,19 +42,26 @@ def _bit(slot: Column) -> Column:
 
 
 def key_filter(keys: DataFrame, key: str) -> DataFrame:
-    """A bit map of the hashed keys: at most 131,072 rows ``(_word, _bits)``, whatever the input.
+    """A bit map of the hashed keys: at most 131,072 rows ``(__word, __bits)``, whatever the input.
 
     It may let other keys through but never drops one, so whoever uses it still
     compares the keys. The size bound is what makes it safe to broadcast.
     """
     slot = _slot(F.col(key))
-    return keys.groupBy(F.shiftright(slot, 6).alias("_word")).agg(F.bit_or(_bit(slot)).alias("_bits"))
+    return keys.groupBy(F.shiftright(slot, 6).alias("__word")).agg(F.bit_or(_bit(slot)).alias("__bits"))
 
 
 def may_contain(df: DataFrame, bits: DataFrame, key: Column, flag: str) -> DataFrame:
     """Add ``flag``: false only where ``key`` is certainly not among the filter's keys."""
     slot = _slot(key)
-    return (df.withColumn("_word", F.shiftright(slot, 6))
-            .join(F.broadcast(bits), "_word", "left")
-            .withColumn(flag, F.coalesce(F.col("_bits").bitwiseAND(_bit(slot)) != 0, F.lit(False)))
-            .drop("_word", "_bits"))
+    return (df.withColumn("__word", F.shiftright(slot, 6))
+            .join(F.broadcast(bits), "__word", "left")
+            .withColumn(flag, F.coalesce(F.col("__bits").bitwiseAND(_bit(slot)) != 0, F.lit(False)))
+            .drop("__word", "__bits"))
+
+
+def without_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` isn't in ``keys``; only rows that the filter can't clear are shuffled."""
+    marked = may_contain(df, key_filter(keys, key), F.col(key), "__suspect")
+    clear = marked.where(~F.col("__suspect"))
+    return clear.unionByName(marked.where("__suspect").join(keys.select(key), key, "left_anti")).select(df.columns)
