@@ -16,21 +16,18 @@ OUTPUT_DIR_CONF = "spark.reconkit.outputDir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session.
+    """The shared folder for checkpoints and intermediate tables.
 
-    Raises if the session names none: a job that needs to cut lineage or keep
-    streaming state cannot run safely without shared storage.
+    ``spark.checkpoint.dir`` when the session names one, else a folder in the
+    session's warehouse, which all executors of a cluster reach as well.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
     registered = spark.sparkContext.getCheckpointDir()
-    if not path and not registered:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an HDFS or object-store folder)"
-        )
+    path = spark.conf.get("spark.checkpoint.dir", None) or registered
+    if not path:
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if not registered:
         spark.sparkContext.setCheckpointDir(path)
-    return (path or registered).rstrip("/")
+    return path.rstrip("/")
 
 
 def output_root(spark: SparkSession) -> str:
