@@ -3,8 +3,10 @@
 Documents with the same shingle set form one node. Each band of a node's
 signature puts it in a bucket; members of a bucket are compared with the
 bucket's smallest node first. Where that leaves a bucket in several components,
-the pairs between these components are compared too, so no link is missed that
-the bands can see. Signatures drop hopeless pairs and full shingle sets decide.
+they are compared with its most typical node. What is still apart then is joined
+on the rarest shingles of each set, of which similar sets share one, so no link is
+missed that the bands can see and no bucket is expanded into all its pairs.
+Signatures drop hopeless pairs and full shingle sets decide.
 """
 
 from __future__ import annotations
@@ -98,6 +100,54 @@ def _similar_sets(percent: int):
     return run
 
 
+SLOTS_LOG2 = 24
+"""Slots in which shingles are counted, up to 255 each: 16 MB in pieces of 64 KB."""
+_PIECE = 1 << 16
+
+
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - SLOTS_LOG2)).astype(np.int64)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << SLOTS_LOG2, np.uint8)
+    for batch in batches:
+        slots, times = np.unique(_slots(textkit.text_buffers(batch.column(0))[0].view(np.uint64)), return_counts=True)
+        counts[slots] = np.minimum(counts[slots] + times, 255)
+    pieces = counts.reshape(-1, _PIECE)
+    used = np.flatnonzero(pieces.any(axis=1))
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([pieces[i].tobytes() for i in used], pa.binary())], ["piece", "counts"])
+
+
+def _add(table: pa.Table) -> pa.Table:
+    total = np.zeros(_PIECE, np.int64)
+    for counts in table["counts"]:
+        total = np.minimum(total + np.frombuffer(counts.as_buffer(), np.uint8), 255)
+    return pa.table({"piece": table["piece"][:1], "counts": pa.array([total.astype(np.uint8).tobytes()], pa.binary())})
+
+
+def _rarest(counts: np.ndarray, percent: int):
+    """The shingles that a set must share one of with any similar set, rarest first, with their places from 1 on.
+
+    ``own`` is the number of the set's shingles that no other set has.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [[] for _ in range(5)]
+            for node, shingles in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                shingles = np.frombuffer(shingles.as_buffer(), np.uint64)
+                times = counts[_slots(shingles)]
+                size = len(shingles)
+                first = np.lexsort((shingles, times))[:size - -(-percent * size // 100) + 1]
+                own = int((times == 1).sum())
+                for column, values in zip(columns, (np.full(len(first), node), np.full(len(first), size), np.full(len(first), own),
+                                                    np.arange(1, len(first) + 1), shingles[first].view(np.int64)), strict=True):
+                    column.append(values)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*c, np.zeros(0, np.int64)])) for c in columns],
+                                             ["b", "size", "own", "at", "shingle"])
+    return run
+
+
 def _attach(pairs: DataFrame, nodes: DataFrame, value: str) -> DataFrame:
     """Pairs ``(a, b)`` with the nodes' ``value`` as ``x`` and ``y``."""
     side = lambda node, name: nodes.select(F.col("node").alias(node), F.col(value).alias(name))
@@ -125,28 +175,54 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: st
                      .where("n > 1"), "buckets")
     filled = staged(members.join(buckets, "bucket").select("bucket", "a", "n", F.col("node").alias("b")), "bucket-members")
 
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        """Full shingle sets of at least the nodes in ``wanted``."""
+        keys = may_contain(nodes, key_filter(wanted, "node"), F.col("node"), "_in").where("_in").select("_least")
+        chosen = may_contain(texts, key_filter(keys, "_least"), F.col("_key"), "_in").where("_in")
+        return chosen.select("_text").mapInArrow(_full_sets(words), "node long, shingles binary").dropDuplicates(["node"])
+
     def linked(pairs: DataFrame) -> DataFrame:
         least = percent / 100 - 5 * (percent / 100 * (1 - percent / 100) / HASHES) ** 0.5
         likely = staged(_attach(pairs, nodes, "signature").mapInArrow(_similar_signatures(least), "a long, b long"), "likely-pairs")
-        ends = key_filter(likely.select(F.explode(F.array("a", "b")).alias("node")), "node")
-        wanted = may_contain(nodes, ends, F.col("node"), "_in").where("_in").select("_least")
-        chosen = may_contain(texts, key_filter(wanted, "_least"), F.col("_key"), "_in").where("_in")
-        sets = staged(chosen.select("_text").mapInArrow(_full_sets(words), "node long, shingles binary")
-                      .dropDuplicates(["node"]), "full-sets")
+        sets = staged(sets_of(likely.select(F.explode(F.array("a", "b")).alias("node"))), "full-sets")
         return staged(_attach(likely, sets, "shingles").mapInArrow(_similar_sets(percent), "a long, b long"), "links")
 
-    tried = filled.where("a <> b").select("a", "b").distinct()
+    def divided(found: DataFrame) -> DataFrame:
+        """Members ``b`` of buckets that lie in several components ``c``."""
+        members = filled.where("n > 2").join(found.withColumnRenamed("node", "b"), "b", "left").select(
+            "bucket", "b", F.coalesce("component", "b").alias("c"))
+        split = members.groupBy("bucket").agg(F.min("c").alias("least"), F.max("c").alias("most")).where("least <> most")
+        return staged(members.join(split.select("bucket"), "bucket"), "divided-buckets")
+
+    tried = staged(filled.where("a <> b").select("a", "b").distinct(), "tried-pairs")
     links = linked(tried)
     found = connected_components(links)
-    crowded = filled.where("n > 2").join(found.withColumnRenamed("node", "b"), "b", "left").select(
-        "bucket", "b", F.coalesce("component", "b").alias("c"))
-    split = crowded.groupBy("bucket").agg(F.min("c").alias("least"), F.max("c").alias("most")).where("least <> most")
-    open_ = staged(crowded.join(split.select("bucket"), "bucket"), "open-buckets")
-    rest = (open_.select("bucket", F.col("b").alias("a"), F.col("c").alias("_c"))
-            .join(open_, "bucket").where("_c <> c and a < b").select("a", "b").distinct()
-            .join(tried, ["a", "b"], "left_anti"))
-    rest = staged(rest, "open-pairs")
-    if not rest.isEmpty():
+    open_ = divided(found)
+    if not open_.isEmpty():
+        sets = staged(sets_of(open_.select(F.col("b").alias("node"))), "open-sets")
+        counts = np.zeros(1 << SLOTS_LOG2, np.uint8)
+        for r in sets.select("shingles").mapInArrow(_count, "piece long, counts binary").groupBy("piece").applyInArrow(
+                _add, "piece long, counts binary").collect():
+            counts[r["piece"] * _PIECE:][:_PIECE] = np.frombuffer(r["counts"], np.uint8)
+        common = docs.sparkSession.sparkContext.broadcast(counts)
+        rarest = staged(sets.mapInArrow(lambda batches: _rarest(common.value, percent)(batches),
+                                        "b long, size long, own long, at long, shingle long"), "rarest-shingles")
+
+        sized = open_.join(rarest.where("at = 1").select("b", "own"), "b")
+        typical = staged(sized.groupBy("bucket").agg(F.min(F.struct("own", "b", "c")).alias("t")), "typical-nodes")
+        central = staged(sized.join(typical, "bucket").where("c <> t.c")
+                         .select(F.least("b", "t.b").alias("a"), F.greatest("b", "t.b").alias("b")).distinct()
+                         .join(tried, ["a", "b"], "left_anti"), "central-pairs")
+        links = links.unionByName(linked(central))
+        found = connected_components(links)
+
+        placed = staged(rarest.join(found.withColumnRenamed("node", "b"), "b", "left").select(
+            "b", F.coalesce("component", "b").alias("c"), "size", "at", "shingle"), "placed-shingles")
+        # Sets whose first common shingle is here share at most what follows it in either.
+        possible = f"{100 + percent} * (1 + least(size - at, _size - _at)) >= {percent} * (size + _size)"
+        rest = staged(placed.join(placed.withColumnsRenamed({"b": "_b", "c": "_c", "size": "_size", "at": "_at"}), "shingle")
+                      .where(f"c <> _c and b < _b and {possible}").select(F.col("b").alias("a"), F.col("_b").alias("b")).distinct()
+                      .join(tried.unionByName(central), ["a", "b"], "left_anti"), "remaining-pairs")
         found = connected_components(links.unionByName(linked(rest)))
 
     labels = nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"), "_least")
