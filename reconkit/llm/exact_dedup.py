@@ -8,7 +8,7 @@ with such a fingerprint are then grouped by their full texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -45,14 +45,18 @@ def golomb_decode(code: bytes) -> np.ndarray:
     return np.cumsum((quotients << int(width)) + rest @ (np.int64(1) << np.arange(int(width))) + 1) - 1
 
 
-def _messages(owners: int):
+def _first_column(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column(0).to_numpy()
+
+
+def _messages(owners: int, prints_of: Callable[[pa.RecordBatch], np.ndarray]):
     span = -(-(1 << FINGERPRINT_BITS) // owners)
 
     def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         held, size = [], 0
         for batch in batches:
-            held.append(batch.column(0).to_numpy())
-            size += len(batch)
+            held.append(prints_of(batch))
+            size += len(held[-1])
             if size >= OWNED:
                 yield np.concatenate(held)
                 held, size = [], 0
@@ -88,14 +92,16 @@ def _answer(table: pa.Table) -> pa.Table:
                      "bits": pa.array([np.packbits(m).tobytes() for m in marks], pa.binary())})
 
 
-def repeated_fingerprints(prints: DataFrame, about: int) -> DataFrame:
-    """Values of the one long column (0 to 2**48 - 1) that occur more than once, as column ``print``.
+def repeated_fingerprints(rows: DataFrame, about: int,
+                          prints_of: Callable[[pa.RecordBatch], np.ndarray] = _first_column) -> DataFrame:
+    """Fingerprints (0 to 2**48 - 1) that occur more than once, as column ``print``.
 
-    ``about`` is the expected number of rows and sets how many owners there are.
+    ``prints_of`` takes them from a batch of ``rows``, by default from a long
+    column. ``about`` is their expected number and sets how many owners there are.
     """
-    owners = max(-(-about // OWNED), int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    span, send = _messages(owners)
-    sent = staged(prints.mapInArrow(send, "sender long, owner long, prints binary, twice binary"), "fingerprints")
+    owners = max(-(-about // OWNED), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    span, send = _messages(owners, prints_of)
+    sent = staged(rows.mapInArrow(send, "sender long, owner long, prints binary, twice binary"), "fingerprints")
     answers = sent.groupBy("owner").applyInArrow(_answer, "sender long, owner long, bits binary")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -80,11 +80,9 @@ def find_anchors(block: textkit.Block) -> Anchors:
     return Anchors(text, at, grams[at], before, after, around)
 
 
-def _prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        grams = [find_anchors(block).gram for block in textkit.blocks(batch.column(0))]
-        grams = np.concatenate([*grams, np.zeros(0, np.uint64)]) >> np.uint64(64 - FINGERPRINT_BITS)
-        yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64))], ["print"])
+def _prints(batch: pa.RecordBatch) -> np.ndarray:
+    grams = [find_anchors(block).gram for block in textkit.blocks(batch.column(0))]
+    return (np.concatenate([*grams, np.zeros(0, np.uint64)]) >> np.uint64(64 - FINGERPRINT_BITS)).astype(np.int64)
 
 
 def _bit_map(prints: DataFrame, log2: int) -> np.ndarray:
@@ -104,19 +102,27 @@ def _among(bits: np.ndarray, log2: int, grams: np.ndarray) -> np.ndarray:
 
 
 def _candidates(bits: np.ndarray, log2: int):
-    """Anchors of repeated strings: where they are, and hashes of the string and its surroundings."""
+    """Anchors of repeated strings: where they are, and hashes of the string and its surroundings.
+
+    In periodic text the same surroundings come again and again; such a run is
+    one row from its first place (``at``) to its last (``until``).
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in textkit.blocks(batch.column(2)):
                 a = find_anchors(block)
-                keep = _among(bits, log2, a.gram)
+                keep = np.flatnonzero(_among(bits, log2, a.gram))
+                again = (np.diff(a.text[keep]) == 0) & (np.diff(a.around[keep]) == 0) & (np.diff(a.at[keep]) <= PASSAGE)
+                first = np.flatnonzero(np.append(True, ~again)[:len(keep)])
+                times = np.diff(np.append(first, len(keep)))
+                last, keep = keep[first + times - 1], keep[first]
                 text = a.text[keep]
                 rows = pa.array(block.first + text)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(rows), batch.column(1).take(rows), pa.array(a.at[keep] - block.offsets[text]),
-                    pa.array(a.gram[keep].view(np.int64)), pa.array(a.around[keep].view(np.int64)),
+                    pa.array(a.at[last] - block.offsets[text]), pa.array(times), pa.array(a.gram[keep].view(np.int64)), pa.array(a.around[keep].view(np.int64)),
                     pa.array(a.before[keep]), pa.array(a.after[keep])],
-                    ["_key", "_same", "at", "gram", "around", "before", "after"])
+                    ["_key", "_same", "at", "until", "times", "gram", "around", "before", "after"])
     return run
 
 
@@ -239,11 +245,11 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", key: str = "do
     log2 = min(MAX_FILTER_BITS_LOG2, max(18, (4 * anchors).bit_length()))
     context = docs.sparkSession.sparkContext
 
-    repeated = repeated_fingerprints(texts.select("_text").mapInArrow(_prints, "print long"), anchors)
+    repeated = repeated_fingerprints(texts.select("_text"), anchors, _prints)
     bits = context.broadcast(_bit_map(repeated, log2))
     places = staged(texts.mapInArrow(lambda b: _candidates(bits.value, log2)(b),
-                                     f"_key {kind}, _same long, at long, gram long, around long, before long, after long"), "anchors")
-    kinds = staged(places.groupBy("gram", "around", "before", "after").agg(F.count(F.lit(1)).alias("n")), "surroundings")
+                                     f"_key {kind}, _same long, at long, until long, times long, gram long, around long, before long, after long"), "anchors")
+    kinds = staged(places.groupBy("gram", "around", "before", "after").agg(F.sum("times").alias("n")), "surroundings")
     whole = kinds.where(f"n > 1 and before + after >= {PASSAGE}").select(
         "gram", "around", F.array(F.struct((-F.col("before")).cast("int").alias("start"), F.col("after").cast("int").alias("stop")))
         .alias("spans"))
@@ -265,7 +271,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", key: str = "do
     spans = staged(whole.unionByName(small.where("size(spans) > 0")).unionByName(large), "repeated-spans")
     removed = staged(places.join(spans, ["gram", "around"]).select(
         "_key", "_same", F.explode(F.transform("spans", lambda s: F.struct(
-            (F.col("at") + s["start"]).alias("start"), (F.col("at") + s["stop"]).alias("stop")))).alias("span"))
+            (F.col("at") + s["start"]).alias("start"), (F.col("until") + s["stop"]).alias("stop")))).alias("span"))
         .groupBy("_key", "_same").agg(F.collect_list("span").alias("spans")), "removed-spans")
 
     marked = may_contain(texts, key_filter(removed, "_same"), F.col("_same"), "_in")
