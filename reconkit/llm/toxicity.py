@@ -35,8 +35,8 @@ BLOCK = 64
 class Index(NamedTuple):
     terms: dict[bytes, int]
     idf: np.ndarray
-    postings: list[list[tuple[int, np.ndarray, np.ndarray]]]
-    """Per term: block number, places of examples in the block, their weights."""
+    postings: list[dict[int, tuple[np.ndarray, np.ndarray]]]
+    """Per term and block number: places of examples in the block, and their weights."""
     peaks: np.ndarray
     """Largest weight of each term (row) in each block (column)."""
     keys: list
@@ -56,10 +56,10 @@ def build_index(terms: dict[bytes, int], idf: np.ndarray, examples: list[tuple[o
     for row, (_, _, counts) in enumerate(examples):
         for term, weight in zip(*vector(counts, idf), strict=True):
             cells.setdefault((int(term), row // BLOCK), []).append((row % BLOCK, float(weight)))
-    postings, peaks = [[] for _ in terms], np.zeros((len(terms), max(1, blocks)))
+    postings, peaks = [{} for _ in terms], np.zeros((len(terms), max(1, blocks)))
     for (term, block), found in sorted(cells.items()):
         places, weights = zip(*found, strict=True)
-        postings[term].append((block, np.array(places), np.array(weights)))
+        postings[term][block] = np.array(places), np.array(weights)
         peaks[term, block] = max(weights)
     return Index(terms, idf, postings, peaks, [e[0] for e in examples], np.array([e[1] for e in examples], float))
 
@@ -68,7 +68,7 @@ def nearest(index: Index, terms: np.ndarray, weights: np.ndarray, k: int, but: i
     """The ``k`` examples of largest cosine above 0, with their cosines; ``but`` is left out."""
     limits = weights @ index.peaks[terms]
     order = np.argsort(-limits, kind="stable")
-    lists = [{block: (places, w) for block, places, w in index.postings[t]} for t in terms]
+    lists = [index.postings[t] for t in terms]
     rows, scores = np.zeros(0, np.int64), np.zeros(0)
     for block in order:
         if limits[block] <= 0 or len(scores) == k and scores[-1] >= limits[block]:
