@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from reconkit.llm import textkit
 from reconkit.llm.ordering import take_in_order
 
-DOCUMENTS_A_BUCKET = 4
-"""The number of buckets grows with the corpus, within the next two bounds."""
-MIN_BUCKETS_LOG2, MAX_BUCKETS_LOG2 = 14, 20
+BUCKETS_LOG2 = 16
+MAX_TARGET = 20_000
+"""Labelled texts that the target model is fitted on at most, chosen by a hash of their key."""
 EVIDENCE = 50.0
 """A document counts as this many n-grams, so that long texts don't win or lose by length alone."""
 SMOOTHING = 1.0
@@ -90,10 +90,11 @@ def resample(docs: DataFrame, good: DataFrame, share: float, seed: int = 11, tex
     spark = docs.sparkSession
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.count()
-    log2 = min(max(MIN_BUCKETS_LOG2, (rows // DOCUMENTS_A_BUCKET).bit_length()), MAX_BUCKETS_LOG2)
-    keys = good.select(F.col(key).alias("_good")).where(F.col("_good").isNotNull()).distinct()
+    log2 = BUCKETS_LOG2
+    keys = (good.select(F.col(key).alias("_good")).where(F.col("_good").isNotNull()).distinct()
+            .orderBy(F.xxhash64("_good"), "_good").limit(MAX_TARGET))
     marked = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(
-        keys, F.col("_key") == F.col("_good"), "left").select("_text", F.col("_good").isNotNull().alias("_in"))
+        F.broadcast(keys), F.col("_key") == F.col("_good"), "left").select("_text", F.col("_good").isNotNull().alias("_in"))
     counted = (marked.mapInArrow(_count(log2), "bucket long, target long, raw long")
                .groupBy("bucket").agg(F.sum("target").alias("target"), F.sum("raw").alias("raw")).toPandas())
     counts = np.full((2, 1 << log2), SMOOTHING)
