@@ -7,6 +7,7 @@ nothing here ever falls back to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 
@@ -42,9 +43,13 @@ def output_root(spark: SparkSession) -> str:
 
 
 def dataset_tag(data_dir: str) -> str:
-    """A folder-safe tag naming an input folder, so outputs of different inputs never mix."""
-    tail = data_dir.rstrip("/").rsplit("/", 1)[-1] or "data"
-    return re.sub(r"[^A-Za-z0-9._-]", "_", tail)
+    """A folder-safe tag naming an input folder, so outputs of different inputs never mix.
+
+    Folders may share their last name, so a checksum of the whole path is added.
+    """
+    path = data_dir.rstrip("/")
+    tail = path.rsplit("/", 1)[-1] or "data"
+    return re.sub(r"[^A-Za-z0-9._-]", "_", tail) + "-" + hashlib.sha256(path.encode()).hexdigest()[:12]
 
 
 def job_output_dir(spark: SparkSession, job: str, data_dir: str) -> str:

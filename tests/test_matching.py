@@ -85,3 +85,16 @@ def test_split_row_number_matches_window(spark):
     got = split_row_number(df, ["g"], order, partitions=6)
     assert sorted(map(tuple, got.select("g", "o", "id", "_rn").collect())) == sorted(
         map(tuple, want.select("g", "o", "id", "_rn").collect()))
+
+
+def test_split_row_number_gives_every_row_of_a_large_group_its_own_number(spark):
+    from pyspark.sql import functions as F
+
+    from reconkit.operators.ranking import split_row_number
+
+    n = 400_000
+    df = spark.range(n).select(F.lit(1).alias("g"), F.xxhash64("id").alias("o"), F.col("id").cast("string").alias("more"))
+    ranked = split_row_number(df, ["g"], [F.col("o")], partitions=7)
+    left, right = ranked.select("_rn", "o"), ranked.select("_rn", "more")
+    found = left.join(right, "_rn").agg(F.count("*"), F.countDistinct("_rn"), F.max("_rn")).first()
+    assert tuple(found) == (n, n, n)
