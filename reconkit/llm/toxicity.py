@@ -30,13 +30,19 @@ LEAST_ASSOCIATION = 25.0
 """Log-likelihood ratio from which a word becomes a term."""
 NEIGHBOURS = 15
 BLOCK = 64
+REMEMBERED = 10_000
+"""Scores of term counts that a worker keeps for copies of a text."""
 
 
 class Index(NamedTuple):
     terms: dict[bytes, int]
     idf: np.ndarray
-    postings: list[dict[int, tuple[np.ndarray, np.ndarray]]]
-    """Per term and block number: places of examples in the block, and their weights."""
+    places: np.ndarray
+    """Places of examples in their blocks: all postings, ordered by term and block."""
+    weights: np.ndarray
+    """Weight of each posting."""
+    starts: np.ndarray
+    """Where the postings of cell ``term * blocks + block`` start; the next cell's start ends them."""
     peaks: np.ndarray
     """Largest weight of each term (row) in each block (column)."""
     keys: list
@@ -51,32 +57,32 @@ def vector(counts: dict[int, int], idf: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def build_index(terms: dict[bytes, int], idf: np.ndarray, examples: list[tuple[object, bool, dict[int, int]]]) -> Index:
-    blocks = -(-len(examples) // BLOCK)
-    cells: dict[tuple[int, int], list[tuple[int, float]]] = {}
-    for row, (_, _, counts) in enumerate(examples):
-        for term, weight in zip(*vector(counts, idf), strict=True):
-            cells.setdefault((int(term), row // BLOCK), []).append((row % BLOCK, float(weight)))
-    postings, peaks = [{} for _ in terms], np.zeros((len(terms), max(1, blocks)))
-    for (term, block), found in sorted(cells.items()):
-        places, weights = zip(*found, strict=True)
-        postings[term][block] = np.array(places), np.array(weights)
-        peaks[term, block] = max(weights)
-    return Index(terms, idf, postings, peaks, [e[0] for e in examples], np.array([e[1] for e in examples], float))
+    blocks = max(1, -(-len(examples) // BLOCK))
+    vectors = [vector(counts, idf) for _, _, counts in examples]
+    rows = np.repeat(np.arange(len(examples)), [len(found) for found, _ in vectors])
+    held = np.concatenate([np.zeros(0, np.int64), *(found for found, _ in vectors)])
+    weights = np.concatenate([np.zeros(0), *(found for _, found in vectors)])
+    order = np.lexsort((rows, held))
+    rows, weights, cells = rows[order], weights[order], held[order] * blocks + rows[order] // BLOCK
+    peaks = np.zeros(len(terms) * blocks)
+    np.maximum.at(peaks, cells, weights)
+    return Index(terms, idf, (rows % BLOCK).astype(np.uint8), weights, np.searchsorted(cells, np.arange(len(peaks) + 1)),
+                 peaks.reshape(-1, blocks), [e[0] for e in examples], np.array([e[1] for e in examples], float))
 
 
 def nearest(index: Index, terms: np.ndarray, weights: np.ndarray, k: int, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` examples of largest cosine above 0, with their cosines; ``but`` is left out."""
     limits = weights @ index.peaks[terms]
     order = np.argsort(-limits, kind="stable")
-    lists = [index.postings[t] for t in terms]
+    cells = terms * index.peaks.shape[1]
     rows, scores = np.zeros(0, np.int64), np.zeros(0)
     for block in order:
         if limits[block] <= 0 or len(scores) == k and scores[-1] >= limits[block]:
             break
         own = np.zeros(BLOCK)
-        for weight, found in zip(weights, lists, strict=True):
-            if block in found:
-                own[found[block][0]] += weight * found[block][1]
+        first, end = index.starts[cells + block], index.starts[cells + block + 1]
+        for i in np.flatnonzero(first < end):
+            own[index.places[first[i]:end[i]]] += weights[i] * index.weights[first[i]:end[i]]
         places = np.flatnonzero(own)
         rows, scores = np.append(rows, places + block * BLOCK), np.append(scores, own[places])
         best = np.lexsort((rows, -scores))
@@ -114,27 +120,22 @@ def association(toxic: int, clean: int, all_toxic: int, all_clean: int) -> float
     return total
 
 
-def _words_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen = {False: Counter(), True: Counter()}
-    for batch in batches:
-        for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            seen[toxic].update(set(split_words(text.as_py())))
-    words = list(seen[False] | seen[True])
-    yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary())] + [
-        pa.array([seen[kind][w] for w in words], pa.int64()) for kind in (True, False)], ["word", "toxic", "clean"])
-
-
-def _texts_with(terms: dict[bytes, int]):
-    """Number of texts that hold each term."""
+def _count_texts(only: dict[bytes, int] | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[bytes] = Counter()
         for batch in batches:
             for text in batch.column(0):
-                seen.update({w for w in split_words(text.as_py()) if w in terms})
+                seen.update({w for w in split_words(text.as_py()) if only is None or w in only})
         yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "n"])
     return run
 
 
+def texts_with_word(texts: DataFrame, only: dict[bytes, int] | None = None, least: int = 1) -> dict[bytes, int]:
+    """Number of texts that hold each word, for words of ``only`` (null: all) in ``least`` texts or more."""
+    counts = texts.mapInArrow(_count_texts(only), "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return {bytes(r["word"]): r["n"] for r in counts.where(F.col("n") >= least).collect()}
+
+
 class Model(NamedTuple):
     index: Index
     votes: np.ndarray
@@ -157,13 +158,13 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_
     sizes = {r["_toxic"]: r["n"] for r in sample.groupBy("_toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     totals = sizes.get(True, 0), sizes.get(False, 0)
 
-    words = (sample.select("_toxic", "_text").mapInArrow(_words_by_label, "word binary, toxic long, clean long")
-             .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic > 2").collect())
-    scored = sorted(((-association(r["toxic"], r["clean"], *totals), bytes(r["word"])) for r in words))
+    # Only words of several toxic examples can become terms, so no others are counted in clean ones.
+    toxic = texts_with_word(sample.where("_toxic").select("_text"), least=3)
+    clean = texts_with_word(sample.where("not _toxic").select("_text"), toxic) if toxic else {}
+    scored = sorted((-association(n, clean.get(w, 0), *totals), w) for w, n in toxic.items())
     terms = {w: i for i, (score, w) in enumerate(scored[:MAX_TERMS]) if -score >= LEAST_ASSOCIATION}
 
-    corpus = texts.select("_text").mapInArrow(_texts_with(terms), "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    held = {bytes(r["word"]): r["n"] for r in corpus.collect()} if terms else {}
+    held = texts_with_word(texts.select("_text"), terms) if terms else {}
     everything = docs.count()
     idf = np.array([math.log(1 + everything / held.get(w, 1)) for w in terms])
 
@@ -199,7 +200,7 @@ def _score(model: Model):
         if known not in memory:
             rows, cosines = nearest(index, *vector(counts, index.idf), NEIGHBOURS) if counts else (np.zeros(0, int), None)
             score = float(np.interp(vote(index, rows, cosines), model.votes, model.rates)) if len(rows) and len(model.votes) else model.base
-            if len(memory) > 100_000:
+            if len(memory) >= REMEMBERED:
                 memory.clear()
             memory[known] = score, [index.keys[r] for r in rows]
         return memory[known]
