@@ -165,3 +165,14 @@ def month_start(d: str | Column) -> Column:
 def id_list(ids: Column) -> Column:
     """Ids ascending as plain decimals joined by comma and space (sorted before the cast)."""
     return F.array_join(F.transform(F.array_sort(ids), lambda x: x.cast("string")), ", ")
+
+
+def names_row(id_column: str, row_id: str, key: str) -> Column:
+    """Join condition ``id_column = key`` that spreads rows without an id over all partitions.
+
+    One-sided results have no id on one side. Their join key is the negated
+    ``row_id`` instead of NULL, so they don't all meet in one task; they still
+    match nothing.
+    """
+    present = F.col(id_column).isNotNull()
+    return (F.coalesce(F.col(id_column), -F.col(row_id)) == F.col(key)) & present
