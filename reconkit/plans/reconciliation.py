@@ -2,7 +2,7 @@
 
 ``reconcile_transactions`` runs the matcher of ``reconkit.operators.matching``
 over all bookings and statement lines, writes the results as a new snapshot
-partitioned by run (replacing only the runs it produced), and returns the
+partitioned by run (replacing the one before as a whole), and returns the
 result rows. ``RECONCILE_TRANSACTIONS_SQL`` states the same rules in DuckDB SQL.
 """
 
@@ -49,9 +49,10 @@ def results_snapshot(results: DataFrame, t: Tables, created_at: dt.datetime, fir
 def reconcile_tables(spark: SparkSession, t: Tables, out_dir: str) -> DataFrame:
     """Match, write the result rows and the results snapshot under ``out_dir``, return the rows.
 
-    ``out_dir/result_rows`` holds every result row (also those no run covers);
-    ``out_dir/results`` is the results table, partitioned by run: a rerun
-    replaces the partitions of the runs it produced and leaves others alone.
+    ``out_dir/result_rows`` holds the result rows; ``out_dir/results`` is the
+    results table, partitioned by run. Results that no run covers lie in the
+    partition without a run. Every run is matched anew, so a rerun replaces the
+    whole table and leaves nothing of a run that has failed since.
     """
     stages = stage_folder(spark, "reconcile")
     try:
@@ -65,11 +66,8 @@ def reconcile_tables(spark: SparkSession, t: Tables, out_dir: str) -> DataFrame:
             max_id(spark, [snapshot_path], "reconciliation_result_id"),
             int(t.reconciliation_results.agg(F.max("reconciliation_result_id")).first()[0] or 0),
         )
-        snapshot = results_snapshot(
-            results.where(F.col("reconciliation_run_id").isNotNull()), t,
-            dt.datetime.now().replace(microsecond=0), first_id,
-        )
-        write_table(snapshot, snapshot_path, partition_by=["reconciliation_run_id"], dynamic_partitions=True)
+        snapshot = results_snapshot(results, t, dt.datetime.now().replace(microsecond=0), first_id)
+        write_table(snapshot, snapshot_path, partition_by=["reconciliation_run_id"])
     finally:
         remove_own_folder(spark, stages)
     return spark.read.parquet(rows_path).select(*RESULT_COLUMNS)

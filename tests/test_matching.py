@@ -98,3 +98,17 @@ def test_split_row_number_gives_every_row_of_a_large_group_its_own_number(spark)
     left, right = ranked.select("_rn", "o"), ranked.select("_rn", "more")
     found = left.join(right, "_rn").agg(F.count("*"), F.countDistinct("_rn"), F.max("_rn")).first()
     assert tuple(found) == (n, n, n)
+
+
+def test_snapshot_keeps_results_without_a_run(spark, small_dir, tmp_path):
+    t = load_tables(spark, small_dir)
+    out = str(tmp_path / "results")
+    first = reconciliation.reconcile_tables(spark, t, out)
+    run = first.agg(F.max("reconciliation_run_id")).first()[0]
+    failed = t.reconciliation_runs.withColumn(
+        "run_status", F.when(F.col("reconciliation_run_id") == run, "FAILED").otherwise(F.col("run_status")))
+    rows = reconciliation.reconcile_tables(spark, t.replace(reconciliation_runs=failed), out)
+    snapshot = spark.read.parquet(out + "/results")
+    assert snapshot.count() == rows.count()
+    assert snapshot.where(F.col("reconciliation_run_id").isNull()).count() > 0
+    assert snapshot.where(F.col("reconciliation_run_id") == run).count() == 0
