@@ -47,7 +47,7 @@ def fund_accuracy_summary(detail: DataFrame) -> DataFrame:
 
 def statement_source_accuracy(outline: DataFrame, external: DataFrame) -> DataFrame:
     """Per statement source and month: how often results with a statement line are clean matches."""
-    lines = latest_statement_lines(external).select(
+    lines = latest_statement_lines(external, "statement_source").select(
         F.col("external_transaction_id").alias("_e_id"), "statement_source"
     )
     joined = outline.join(lines, outline["external_transaction_id"] == lines["_e_id"], "inner")
@@ -206,7 +206,7 @@ def top_unmatched_counterparties(t: Tables, k: int = 20) -> DataFrame:
     """The ``k`` counterparties with the most open statement-only breaks."""
     types = t.exception_types.where(F.col("exception_code") == "UNMATCHED_EXTERNAL").select("exception_type_id")
     results = t.reconciliation_results.where(is_open()).join(types, "exception_type_id", "left_semi")
-    lines = latest_statement_lines(t.external_transactions).select(
+    lines = latest_statement_lines(t.external_transactions, "counterparty").select(
         F.col("external_transaction_id").alias("_e_id"),
         strip_ws("counterparty").alias("counterparty"),
         "amount",
@@ -249,7 +249,7 @@ def net_flow_difference_by_account_day(internal: DataFrame, external: DataFrame)
         )
 
     i = net(internal, "settlement_date", "internal_net")
-    e = net(latest_statement_lines(external), "value_date", "external_net")
+    e = net(latest_statement_lines(external, "account_id", "currency_code", "direction", "value_date"), "value_date", "external_net")
     zero = F.lit(0).cast(_DEC28)
     keys = ["account_id", "currency_code", "flow_date"]
     both = i.join(e, [i[k].eqNullSafe(e[k]) for k in keys], "full_outer").select(
@@ -278,7 +278,8 @@ def normalize_references(internal: DataFrame, external: DataFrame) -> DataFrame:
         )
 
     return side(internal, "INTERNAL", "internal_transaction_id", "transaction_reference").unionByName(
-        side(latest_statement_lines(external), "EXTERNAL", "external_transaction_id", "external_reference")
+        side(latest_statement_lines(external, "matching_reference"), "EXTERNAL", "external_transaction_id",
+             "external_reference")
     )
 
 
@@ -297,7 +298,8 @@ def unreconciled_transactions(internal: DataFrame, external: DataFrame, results:
         )
 
     return side(internal, "INTERNAL", "internal_transaction_id", "settlement_date", r_i).unionByName(
-        side(latest_statement_lines(external), "EXTERNAL", "external_transaction_id", "value_date", r_e)
+        side(latest_statement_lines(external, "account_id", "currency_code", "value_date"), "EXTERNAL",
+             "external_transaction_id", "value_date", r_e)
     )
 
 
@@ -324,7 +326,7 @@ def multi_result_transactions(results: DataFrame) -> DataFrame:
 
 def late_statement_lines(external: DataFrame, runs: DataFrame) -> DataFrame:
     """Statement lines loaded after the run covering their value date had taken place."""
-    lines = latest_statement_lines(external).select(
+    lines = latest_statement_lines(external, "account_id", "value_date").select(
         "external_transaction_id", "account_id", "value_date", "created_at"
     )
     with_run = assign_run(lines, "value_date", runs)
@@ -352,8 +354,8 @@ def statement_source_timeliness(external: DataFrame, runs: DataFrame) -> DataFra
     line is late when it was loaded after that run's date. ``late_share_pct``
     is late lines over lines with a run, as a half-up percentage.
     """
-    lines = latest_statement_lines(external).select("statement_source", "value_date", "created_at",
-                                                    "external_transaction_id")
+    lines = latest_statement_lines(external, "statement_source", "value_date").select(
+        "statement_source", "value_date", "created_at", "external_transaction_id")
     with_run = assign_run(lines, "value_date", runs)
     days_late = F.datediff(F.to_date("created_at"), F.col("run_date"))
     late = F.col("run_date").isNotNull() & (days_late > 0)

@@ -20,6 +20,7 @@ from reconkit.functions.columns import (
     is_blank,
     is_closed,
     is_open,
+    names_row,
     reference_status,
 )
 from reconkit.operators.duplicates import (
@@ -88,7 +89,7 @@ def _result_sides(t: Tables) -> DataFrame:
         F.col("transaction_reference").alias("_i_ref"),
         F.col("matching_reference").alias("_i_match"),
     )
-    external = latest_statement_lines(t.external_transactions).select(
+    external = latest_statement_lines(t.external_transactions, "value_date", "matching_reference").select(
         F.col("external_transaction_id").alias("_e_id"),
         F.col("amount").alias("_e_amount"),
         F.col("value_date").alias("_e_date"),
@@ -99,8 +100,8 @@ def _result_sides(t: Tables) -> DataFrame:
     return (
         r.join(types, "exception_type_id", "left")
         .join(runs, r["reconciliation_run_id"] == runs["_run_id"], "left")
-        .join(internal, r["internal_transaction_id"] == internal["_i_id"], "left")
-        .join(external, r["external_transaction_id"] == external["_e_id"], "left")
+        .join(internal, names_row("internal_transaction_id", "reconciliation_result_id", "_i_id"), "left")
+        .join(external, names_row("external_transaction_id", "reconciliation_result_id", "_e_id"), "left")
     )
 
 
@@ -214,7 +215,7 @@ def _coded_pairs(t: Tables, code: str) -> DataFrame:
         F.col("internal_transaction_id").alias("_i_id"),
         F.col("amount").alias("internal_amount"), F.col("settlement_date"),
     )
-    external = latest_statement_lines(t.external_transactions).select(
+    external = latest_statement_lines(t.external_transactions, "value_date").select(
         F.col("external_transaction_id").alias("_e_id"),
         F.col("amount").alias("external_amount"), F.col("value_date"),
     )

@@ -26,7 +26,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reconkit.functions.columns import days_open, reference_status
+from reconkit.functions.columns import days_open, names_row, reference_status
 from reconkit.sources.tables import Tables, latest_statement_lines
 
 DETAIL_COLUMNS = [
@@ -119,8 +119,8 @@ def enrich_outline(outline: DataFrame, t: Tables, as_of: str | dt.date) -> DataF
         {"internal_transaction_id": "_r_i_id", "external_transaction_id": "_r_e_id"}
     )
     df = (
-        df.join(internal, df["_r_i_id"] == internal["_i_id"], "left")
-        .join(external, F.col("_r_e_id") == external["_e_id"], "left")
+        df.join(internal, names_row("_r_i_id", "reconciliation_result_id", "_i_id"), "left")
+        .join(external, names_row("_r_e_id", "reconciliation_result_id", "_e_id"), "left")
         .withColumn("_acct_key", F.coalesce("_i_account", "_e_account"))
     )
     df = (

@@ -22,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reconkit.functions.columns import CLOSED_STATUSES, is_open
+from reconkit.functions.columns import CLOSED_STATUSES, is_open, names_row
 from reconkit.sources.tables import Tables, latest_statement_lines
 
 CATEGORICAL = ["exception_code", "exception_priority", "account_type", "statement_source", "currency"]
@@ -42,8 +42,8 @@ def break_features(t: Tables) -> DataFrame:
     r = t.reconciliation_results
     df = (
         r.join(types, "exception_type_id", "left")
-        .join(internal, r["internal_transaction_id"] == internal["_i_id"], "left")
-        .join(external, r["external_transaction_id"] == external["_e_id"], "left")
+        .join(internal, names_row("internal_transaction_id", "reconciliation_result_id", "_i_id"), "left")
+        .join(external, names_row("external_transaction_id", "reconciliation_result_id", "_e_id"), "left")
     )
     df = df.join(accounts, F.coalesce("_i_acct", "_e_acct") == accounts["_a_id"], "left")
     amount = F.coalesce(F.abs("_i_amount"), F.abs("_e_amount"), F.lit(0))

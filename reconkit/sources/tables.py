@@ -67,24 +67,30 @@ STATEMENT_VERSION_COLUMNS = (
 )
 
 
-def statement_version_order() -> list[Column]:
-    """Order that puts the governing version of a statement line first.
+def statement_version_order(columns: Iterable[str] = STATEMENT_VERSION_COLUMNS) -> list[Column]:
+    """Order that puts the governing version of a statement line first, by those of ``columns`` that rank versions.
 
     A provider may re-send a line under the same id; the latest load wins, then
     the greatest amount, then the greatest raw reference. The remaining columns
     only break full ties, so the choice never depends on partitioning.
     """
-    return [F.col(c).desc_nulls_last() for c in STATEMENT_VERSION_COLUMNS]
+    return [F.col(c).desc_nulls_last() for c in STATEMENT_VERSION_COLUMNS if c in columns]
 
 
-def latest_statement_lines(external: DataFrame) -> DataFrame:
+def latest_statement_lines(external: DataFrame, *columns: str) -> DataFrame:
     """One row per ``external_transaction_id``: its governing version.
 
+    With ``columns``, only these and the ones that decide between versions are
+    read; without, all are.
+
     Expressed as ``row_number() ... = 1`` so Spark plans a window group limit:
     each map task keeps only its best version per id before the shuffle, and
     the output stays hash-partitioned by id for the joins that follow.
     """
-    w = Window.partitionBy("external_transaction_id").orderBy(*statement_version_order())
+    if columns:
+        needed = dict.fromkeys(["external_transaction_id", *STATEMENT_VERSION_COLUMNS[:3], *columns])
+        external = external.select(*needed)
+    w = Window.partitionBy("external_transaction_id").orderBy(*statement_version_order(external.columns))
     return (
         external.withColumn("_version_rank", F.row_number().over(w))
         .where(F.col("_version_rank") == 1)
