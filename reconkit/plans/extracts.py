@@ -20,6 +20,7 @@ from reconkit.plans.reporting import AGED_SELECT_SQL, MONTHLY_SUMMARY_SQL
 from reconkit.session import job_output_dir
 from reconkit.sources.extracts import dataset_inventory, export_report, read_extract, read_report_csv
 from reconkit.sources.tables import Tables, load_tables
+from reconkit.sources.writers import write_table
 
 _ID = "reconciliation_result_id"
 
@@ -153,11 +154,11 @@ UNION ALL SELECT 'monthly_summary', count(*), count(*) = 0 FROM (""" + MONTHLY_S
 
 # Accepted header spellings of the dashboard's extracts, besides the canonical names.
 EXTRACT_ALIASES = {
-    "exception_code": ["exception_type", "code"],
-    "exception_priority": ["priority"],
-    "break_status": ["status"],
-    "aging_bucket": ["bucket"],
-    "reconciliation_month": ["month"],
+    "exception_code": ["exception_type_code", "exception_type", "break_type", "code"],
+    "exception_priority": ["priority", "priority_level"],
+    "break_status": ["status", "reconciliation_status", "result_status"],
+    "aging_bucket": ["age_bucket", "bucket"],
+    "reconciliation_month": ["reporting_month", "month", "run_month", "period_month"],
 }
 
 
@@ -177,10 +178,14 @@ def refresh_from_extracts(spark: SparkSession, folder: str) -> tuple[DataFrame,
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Publish the extracts, read them back as the dashboard does and compute the headline counts."""
+    """Publish the extracts, read them back as the dashboard does and compute the headline counts.
+
+    The table ``inventory`` beside the extracts tells how many rows each of them has.
+    """
     folder = job_output_dir(spark, "dashboard_refresh", data_dir)
     publish_tables(spark, load_tables(spark, data_dir), folder, as_of)
-    kpis, _ = refresh_from_extracts(spark, folder)
+    kpis, inventory = refresh_from_extracts(spark, folder)
+    write_table(inventory, f"{folder}/inventory")
     return kpis
 
 

@@ -101,6 +101,8 @@ def _load_one(spark: SparkSession, t: Tables, name: str, violations: DataFrame,
         F.count_if(F.col("_rejected")).alias("rejected_rows"),
     ).first()
     write_table(staged.where(~F.col("_rejected")).drop("_rejected", "_copies"), f"{out_dir}/tables/{name}.parquet")
+    write_table(staged.where("_rejected").drop("_rejected", "_copies").withColumn("row_key", constraints.row_key(name)),
+                f"{out_dir}/rejected/{name}.parquet")
     loaded = spark.read.parquet(f"{out_dir}/tables/{name}.parquet").count()
     summary = (name, counts.raw_rows or 0, counts.distinct_rows, counts.rejected_rows, loaded)
     return summary, bad_rows.unionByName(dup_rows)
@@ -112,7 +114,9 @@ def load_and_validate(spark: SparkSession, t: Tables, out_dir: str, parallelism:
     All rules are evaluated on the raw input before anything is written, so
     foreign keys are judged against the raw parent tables. Each table's
     distinct rows are flagged and staged once; its counts and its valid rows
-    are read from that stage. The nine tables are independent jobs and are
+    are read from that stage. ``quarantine`` lists table, rule and key of each
+    violation; ``rejected/<table>.parquet`` holds the rejected rows themselves,
+    with that key as ``row_key``. The nine tables are independent jobs and are
     submitted concurrently. Tables are written with overwrite, so a restart
     after a stop rewrites the same tables.
     """
