@@ -8,7 +8,7 @@ survive the ``count > 1`` filter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reconkit.functions.columns import id_list
@@ -28,15 +28,15 @@ EXTERNAL_DUPLICATE_KEY = (
 def _groups(df: DataFrame, key: tuple[str, ...], id_col: str, ids_name: str, sort_col: str) -> DataFrame:
     """Groups of two or more rows with their size and sorted member ids.
 
-    Group sizes come from a window count on the key, so the rows are shuffled
-    once; only members of real groups reach ``collect_list``, whose grouping
-    reuses that partitioning instead of shuffling again.
+    Sizes are partial aggregates. Only members of groups that repeat reach
+    ``collect_list``, so single rows are never gathered.
     """
-    members = (
-        df.select(*key, id_col)
-        .withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy(*key)))
-        .where(F.col("_size") > 1)
+    repeated = (
+        df.groupBy(*[F.col(c).alias(f"_k_{c}") for c in key]).agg(F.count(F.lit(1)).alias("_size"))
+        .where(F.col("_size") > 1).drop("_size")
     )
+    members = df.select(*key, id_col).join(
+        repeated, [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in key], "left_semi")
     return (
         members.groupBy(*key)
         .agg(F.count(F.lit(1)).alias("duplicate_count"), F.collect_list(id_col).alias("_ids"))
@@ -69,16 +69,3 @@ def duplicate_group_count(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
     return (
         df.groupBy(*key).count().where(F.col("count") > 1).agg(F.count(F.lit(1)).alias("n"))
     )
-
-
-def duplicate_members(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """Rows belonging to a duplicate group, with ``group_size``.
-
-    A left-semi join against the groups of size two or more; the group counts
-    are a partial aggregate, so a hot group never gathers its rows in one task.
-    """
-    groups = (
-        df.groupBy(*key).agg(F.count(F.lit(1)).alias("group_size")).where(F.col("group_size") > 1)
-    )
-    cond = [df[c].eqNullSafe(groups[c]) for c in key]
-    return df.join(groups, cond, "inner").select(df["*"], groups["group_size"])

@@ -57,7 +57,7 @@ def reconcile_tables(spark: SparkSession, t: Tables, out_dir: str) -> DataFrame:
     stages = stage_folder(spark, "reconcile")
     try:
         results = reconcile(t.internal_transactions, t.external_transactions, t.reconciliation_runs,
-                            stage_dir=f"{stages}/first_stage")
+                            stage_dir=stages)
         rows_path = f"{out_dir}/result_rows"
         write_table(results, rows_path)
         results = spark.read.parquet(rows_path)

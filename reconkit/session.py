@@ -71,6 +71,18 @@ def unique_suffix() -> str:
     return uuid.uuid4().hex[:12]
 
 
+def materialised(df: DataFrame, stage_dir: str | None = None) -> DataFrame:
+    """``df`` computed once: written to a new folder under ``stage_dir``, else checkpointed.
+
+    The caller owns ``stage_dir`` and removes it when the results are written.
+    """
+    if stage_dir is None:
+        return cut_lineage(df)
+    path = f"{stage_dir}/{unique_suffix()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder the calling job created in this run (never a path from an argument or the data)."""
     jvm = spark.sparkContext._jvm

@@ -3,17 +3,31 @@
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reconkit.operators.matching import reconcile
+from reconkit.operators.ranking import split_row_number
 from reconkit.plans import reconciliation
 from reconkit.sources.tables import load_tables
+from tests import scenario
 from tests.oracle import assert_same
 
 
+@contextmanager
+def shuffle_partitions(spark, n):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_matches_duckdb_small(spark, small_dir):
     assert_same(reconciliation.reconcile_transactions(spark, small_dir), small_dir,
                 reconciliation.RECONCILE_TRANSACTIONS_SQL)
@@ -36,8 +50,6 @@ def test_every_transaction_is_covered(spark, small_dir):
 
 
 def test_scenario_codes(spark):
-    from tests import scenario
-
     res = reconcile(scenario.internal(spark), scenario.external(spark), scenario.runs(spark)).collect()
     got = {(r.internal_transaction_id, r.external_transaction_id): r for r in res}
     assert {k: r.exception_code for k, r in got.items()} == scenario.EXPECTED
@@ -57,47 +69,47 @@ def test_output_independent_of_partitioning(spark, small_dir):
     assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
 
 
-@pytest.mark.parametrize("which", ["small", "odd"])
-def test_split_path_gives_the_same_pairs(spark, small_dir, odd_dir, which):
-    d = small_dir if which == "small" else odd_dir
-    t = load_tables(spark, d)
-    regular = reconcile(t.internal_transactions, t.external_transactions, t.reconciliation_runs)
-    expected = sorted(map(tuple, regular.collect()), key=repr)
-    spark.conf.set("spark.reconkit.hotGroupRows", "0")
-    try:
-        split = reconcile(t.internal_transactions, t.external_transactions, t.reconciliation_runs)
-        got = sorted(map(tuple, split.collect()), key=repr)
-    finally:
-        spark.conf.unset("spark.reconkit.hotGroupRows")
-    assert got == expected
-
-
-def test_split_row_number_matches_window(spark):
-    from pyspark.sql import Window
-
-    from reconkit.operators.ranking import split_row_number
-
-    # Made-up rows: one group holding most rows, several small ones.
+@pytest.mark.parametrize("partitions", [3, 8, 29])
+def test_row_numbers_equal_those_of_a_window(spark, partitions):
+    # Made-up rows: one group holding most rows, several small ones, one without a key.
     rows = [("hot", i % 7, i) for i in range(400)] + [(f"g{i % 5}", i % 3, 1000 + i) for i in range(40)]
+    rows += [(None, 0, 2000 + i) for i in range(50)]
     df = spark.createDataFrame(rows, "g string, o int, id long")
     order = [F.col("o").asc(), F.col("id").asc()]
     want = df.withColumn("_rn", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
-    got = split_row_number(df, ["g"], order, partitions=6)
-    assert sorted(map(tuple, got.select("g", "o", "id", "_rn").collect())) == sorted(
-        map(tuple, want.select("g", "o", "id", "_rn").collect()))
-
-
-def test_split_row_number_gives_every_row_of_a_large_group_its_own_number(spark):
-    from pyspark.sql import functions as F
-
-    from reconkit.operators.ranking import split_row_number
-
-    n = 400_000
-    df = spark.range(n).select(F.lit(1).alias("g"), F.xxhash64("id").alias("o"), F.col("id").cast("string").alias("more"))
-    ranked = split_row_number(df, ["g"], [F.col("o")], partitions=7)
-    left, right = ranked.select("_rn", "o"), ranked.select("_rn", "more")
-    found = left.join(right, "_rn").agg(F.count("*"), F.countDistinct("_rn"), F.max("_rn")).first()
-    assert tuple(found) == (n, n, n)
+    with shuffle_partitions(spark, partitions):
+        got = split_row_number(df, ["g"], order).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+# For each pass, how a booking and a statement line of one large group differ.
+LARGE_GROUPS = {
+    "MATCHED": {},
+    "AMOUNT_MISMATCH": {"amount": "cast(7 as decimal(18,2))"},
+    "DATE_MISMATCH": {"value_date": "date'2025-01-11'"},
+    "CURRENCY_MISMATCH": {"currency_code": "'EUR'"},
+    "REFERENCE_MISMATCH": {"matching_reference": "'TXN-2025-000000002'"},
+}
+
+
+@pytest.mark.parametrize("partitions", [5, 16])
+@pytest.mark.parametrize("code", LARGE_GROUPS)
+def test_a_large_group_is_paired_one_to_one(spark, code, partitions):
+    n = 300_000
+    # Made-up bookings and lines that agree in all but their raw references.
+    common = {"account_id": "1L", "matching_reference": "'TXN-2025-000000001'", "transaction_type": "'FEE'",
+              "direction": "'IN'", "currency_code": "'USD'", "amount": "cast(5 as decimal(18,2))",
+              "booking_date": "date'2025-01-10'", "created_at": "timestamp_ntz'2025-01-10 00:00:00'"}
+    booking = common | {"internal_transaction_id": "id", "fund_id": "1L", "settlement_date": "date'2025-01-10'",
+                        "transaction_reference": "concat('a', id)"}
+    line = common | {"external_transaction_id": "id", "value_date": "date'2025-01-10'", "statement_reference": "'s'",
+                     "external_reference": "concat('b', id)", "counterparty": "'c'", "statement_source": "'Bank'"}
+    internal, external = (spark.range(n).selectExpr(*[f"{v} AS {k}" for k, v in columns.items()])
+                          for columns in (booking, line | LARGE_GROUPS[code]))
+    with shuffle_partitions(spark, partitions):
+        found = reconcile(internal, external, scenario.runs(spark)).groupBy("exception_code").agg(
+            F.count(F.lit(1)), F.countDistinct("internal_transaction_id"), F.countDistinct("external_transaction_id"))
+        assert [tuple(r) for r in found.collect()] == [(code, n, n, n)]
 
 
 def test_snapshot_keeps_results_without_a_run(spark, small_dir, tmp_path):

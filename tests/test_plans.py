@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from reconkit.operators import matching
+from reconkit.operators import duplicates, matching
 from reconkit.plans import analytics, dashboard, reporting, validation
 from reconkit.sources.tables import load_tables
 
@@ -29,14 +29,13 @@ def test_no_python_or_cartesian(spark, small_dir, job):
     assert not [op for op in FORBIDDEN if op in plan]
 
 
-def test_matcher_first_stage_shuffles_twice(spark, small_dir):
+def test_duplicates_are_found_without_windows_over_their_key(spark, small_dir):
     t = load_tables(spark, small_dir)
-    sides = matching.internal_sides(t.internal_transactions).unionByName(
-        matching.external_sides(t.external_transactions))
-    plan = _plan(matching.first_stage(sides))
-    # One shuffle for the statement-version choice, one shared by every first-stage window.
-    assert plan.count("Exchange hashpartitioning") == 2
-    assert not [op for op in FORBIDDEN if op in plan]
+    sides = matching.internal_sides(t.internal_transactions)
+    for df in (matching.set_duplicates_aside(sides), duplicates.duplicate_internal_groups(t.internal_transactions)):
+        plan = _plan(df)
+        assert "Window" not in plan
+        assert not [op for op in FORBIDDEN if op in plan]
 
 
 def test_reports_prune_columns(spark, small_dir):
