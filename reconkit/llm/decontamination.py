@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reconkit.llm import textkit
-from reconkit.llm.staging import staged
+from reconkit.llm.staging import bound_batches, staged
 
 WINDOW = 13
 ITEMS_AT_ONCE = 20_000
@@ -112,6 +112,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     all documents, so a task never holds more of it.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     kind = docs.schema[key].dataType.simpleString()
     texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"), F.xxhash64(F.col(text)).alias("_same"))
     items = benchmark.select(F.coalesce(F.col(item_key).cast("string"), F.lit("null")).alias("item"),

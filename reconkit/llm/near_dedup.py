@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reconkit.llm import textkit
 from reconkit.llm.components import connected_components
-from reconkit.llm.staging import key_filter, may_contain, staged
+from reconkit.llm.staging import bound_batches, key_filter, may_contain, staged
 
 BANDS, ROWS = 24, 4
 """At a similarity of 0.8, all 24 bands of 4 minima differ for about 3 pairs in a million."""
@@ -164,6 +164,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: st
     null and empty texts have none and stay alone. Repeated rows share a
     component. An empty table gives no rows.
     """
+    bound_batches(docs.sparkSession)
     kind = docs.schema[key].dataType.simpleString()
     texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
     rows = staged(texts.mapInArrow(_signatures(words), f"_key {kind}, n long, node long, signature binary"), "signatures")

@@ -14,6 +14,9 @@ from reconkit.session import checkpoint_dir, remove_own_folder, unique_suffix
 
 _staged: list[str] = []
 
+BATCH_BYTES = 4 << 20
+"""Bytes of an Arrow batch; a longer text is a batch of its own."""
+
 FILTER_BITS_LOG2 = 23
 """Size of a key filter: 2**23 bits, as 131,072 words of 64 bits."""
 
@@ -27,6 +30,15 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python in batches of about ``BATCH_BYTES``.
+
+    By number of rows alone, a batch of long texts takes many times that in the
+    executor and again in its Python worker.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def release_staged(spark: SparkSession) -> None:
     """Remove every staged table this process made; call it once results are written."""
     while _staged:

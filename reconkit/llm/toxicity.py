@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reconkit.llm.decontamination import split_words
-from reconkit.llm.staging import staged
+from reconkit.llm.staging import bound_batches, staged
 
 MAX_EXAMPLES = 20_000
 """Labelled rows that the index holds at most, chosen by a hash of their key."""
@@ -150,6 +150,7 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_
     Rows with a null key or label are left out, as are repeated texts.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
     chosen = (labels.where(F.col(key).isNotNull() & F.col("toxic").isNotNull())
               .select(F.col(key).alias("_key"), (F.col("toxic") > 0).alias("_toxic"))
@@ -210,6 +211,7 @@ def _score(model: Model):
 
 def scorer(spark: SparkSession, model: Model, key_type: str = "bigint"):
     """A function from a text column to ``struct<score, neighbours>``; the model is bounded and goes to all executors."""
+    bound_batches(spark)
     shared, memory = spark.sparkContext.broadcast(model), []
 
     @F.arrow_udf(f"struct<score:double,neighbours:array<{key_type}>>")
