@@ -1,8 +1,8 @@
-"""Line dedup by content-defined chunks of lines.
+"""Line dedup by overlapping chunks of two lines.
 
-A rolling hash over the hashes of neighbouring lines decides where a chunk
-ends, so an inserted line moves no boundary but its own. Chunks of several
-lines that occur again anywhere in the corpus are removed, but for their first
+Every two neighbouring lines of a text are a chunk, so a passage of two or more
+lines that texts share is made up of shared chunks, whatever stands around it.
+Chunks that occur again anywhere in the corpus are removed, but for their first
 occurrence, after their bytes have been compared.
 """
 
@@ -18,92 +18,81 @@ from pyspark.sql import functions as F
 from reconkit.llm import textkit
 from reconkit.llm.staging import key_filter, may_contain, staged
 
-ROLLING_LINES = 2
-"""Lines that the rolling hash sees."""
-MEAN_LINES = 4
-"""A chunk ends after one line in this many, on average."""
-
 _NOT_NEWLINE = np.ones(256, dtype=bool)
 _NOT_NEWLINE[10] = False
 
 
-def chunk_lines(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per block: first row, and each chunk's text number, byte range in its text and number of lines.
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each chunk's bytes, and where in its text its two lines start and the line after them.
 
-    Empty lines belong to the chunk of the line before them and don't count.
+    Empty lines belong to the line before them; those that begin a text, to its first line.
     """
-    for block in textkit.blocks(column):
-        lines = textkit.find_words(block, _NOT_NEWLINE)
-        hashes = textkit.SpanHasher(block.data)(lines.starts, lines.ends)
-        text = np.repeat(np.arange(len(block.offsets) - 1), np.diff(lines.offsets))
-        rolling = hashes.copy()
-        for back in range(1, ROLLING_LINES):
-            rolling[back:] += np.where(text[back:] == text[:-back], hashes[:-back] * np.uint64(2 * back + 1), np.uint64(0))
-        last = (textkit.mix(rolling) % np.uint64(MEAN_LINES) == 0) | (text != np.append(text[1:], -1))
-        ends = np.flatnonzero(last)
-        begins = np.concatenate([[0], ends[:-1] + 1])[:len(ends)]
-        owner = text[ends]
-        new = np.append(True, owner[1:] != owner[:-1])[:len(ends)]
-        start = np.where(new, block.offsets[owner], lines.starts[begins]) - block.offsets[owner]
-        stop = np.where(np.append(new[1:], True)[:len(ends)], block.offsets[owner + 1],
-                        np.append(lines.starts[begins[1:]], 0)[:len(ends)]) - block.offsets[owner]
-        yield block.first, owner, start, stop, ends - begins + 1
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        data, offsets = textkit.text_buffers(batch.column(1))
-        for first, owner, start, stop, lines in chunk_lines(batch.column(1)):
-            keep = lines > 1
-            rows, start, stop, lines = first + owner[keep], start[keep], stop[keep], lines[keep]
-            bodies = [data[offsets[r] + a:offsets[r] + b].tobytes().strip(b"\n") for r, a, b in zip(rows, start, stop, strict=True)]
+        for block in textkit.blocks(batch.column(1)):
+            lines = textkit.find_words(block, _NOT_NEWLINE)
+            text = np.repeat(np.arange(len(block.offsets) - 1), np.diff(lines.offsets))
+            begins = np.where(text != np.append(-1, text[:-1])[:len(text)], block.offsets[text], lines.starts)
+            first = np.flatnonzero(text[1:] == text[:-1])
+            owner, after = text[first], first + 2
+            last = after == lines.offsets[owner + 1]
+            stop = np.where(last, block.offsets[owner + 1], np.append(begins, 0)[after])
+            bodies = [block.data[a:b].tobytes() for a, b in zip(lines.starts[first], lines.ends[first + 1], strict=True)]
+            rows, base = pa.array(block.first + owner), block.offsets[owner]
             yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(pa.array(rows)), batch.column(2).take(pa.array(rows)), pa.array(start, pa.int64()),
-                pa.array(stop, pa.int64()), pa.array(lines, pa.int64()), pa.array(bodies, pa.binary())],
-                ["_key", "_same", "start", "stop", "lines", "body"])
+                batch.column(0).take(rows), batch.column(2).take(rows), pa.array(begins[first] - base, pa.int64()),
+                pa.array(begins[first + 1] - base, pa.int64()), pa.array(stop - base, pa.int64()), pa.array(bodies, pa.binary())],
+                ["_key", "_same", "start", "middle", "stop", "body"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts without the lines of their spans, and how many passages and lines that removes."""
     for batch in batches:
-        texts = []
+        texts, passages, removed = [], [], []
         for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-            body, at, kept = text.encode(), 0, []
-            for span in sorted(spans, key=lambda s: s["start"]):
-                kept.append(body[at:span["start"]])
-                at = span["stop"]
+            lines = sorted({line for s in spans for line in ((s["start"], s["middle"]), (s["middle"], s["stop"])) if line[0] < line[1]})
+            body, at, kept, runs = text.encode(), 0, [], 0
+            for start, stop in lines:
+                runs += start > at or not at
+                kept.append(body[at:start])
+                at = stop
             texts.append(b"".join([*kept, body[at:]]).decode())
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), *batch.columns[3:]],
-                                         ["_key", "_text", *batch.schema.names[3:]])
+            passages.append(runs)
+            removed.append(len(lines))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(passages, pa.int64()),
+                                          pa.array(removed, pa.int64())], ["_key", "_text", "n_removed", "n_removed_lines"])
 
 
 def drop_repeated_chunks(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Every row of ``docs`` as its key, ``text`` without repeated chunks, ``n_removed`` chunks and lines.
+    """Every row of ``docs`` as its key, ``text`` without repeated chunks, ``n_removed`` passages and lines.
 
-    A chunk of at least two non-empty lines stays only where it occurs first, by
-    key and then by place. Single lines, null and empty texts are left alone.
-    Rows with equal key and text are cut alike: if one of them is the first
-    occurrence, all keep it. An empty table gives no rows.
+    Two neighbouring non-empty lines stay only where they occur first, by key and
+    then by place; chunks removed side by side are one passage. Each removed line
+    still stands at an earlier place. Lines that recur only singly, null and empty
+    texts are left alone. Rows with equal key and text are cut alike: if one of
+    them is the first occurrence, all keep it. An empty table gives no rows.
     """
     kind = docs.schema[key].dataType.simpleString()
     texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"), F.xxhash64(F.col(text)).alias("_same"))
-    fields = f"_key {kind}, _same long, start long, stop long, lines long, body binary"
-    chunks = texts.mapInArrow(_chunks, fields)
-    slim = staged(chunks.select("_key", "_same", "start", "stop", "lines", F.md5("body").alias("print")), "line-chunks")
+    chunks = texts.mapInArrow(_chunks, f"_key {kind}, _same long, start long, middle long, stop long, body binary")
+    slim = staged(chunks.select("_key", "_same", "start", "middle", "stop", F.md5("body").alias("print")), "line-chunks")
     repeated = key_filter(slim.groupBy("print").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "print")
+    place = F.struct("_key", "_same", "start")
     groups = staged(may_contain(chunks.withColumn("print", F.md5("body")), repeated, F.col("print"), "_in").where("_in")
-                    .groupBy("body").agg(F.min(F.struct("_key", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
+                    .groupBy("body").agg(F.min(F.struct("_key", "_same", "start", "middle")).alias("first"), F.count(F.lit(1)).alias("n"))
                     .where("n > 1").select(F.md5("body").alias("print"), "first"), "repeated-chunks")
+    # In a run of equal lines the second chunk overlaps the first, which stays whole.
+    overlaps = F.struct("_key", "_same", "start").eqNullSafe(F.struct("first._key", "first._same", F.col("first.middle").alias("start")))
     spans = staged(slim.join(groups, "print")
-                   .where(~F.struct("_key", "start").eqNullSafe(F.col("first")))
-                   .groupBy("_key", "_same").agg(F.collect_set(F.struct("start", "stop", "lines")).alias("spans")), "removed-chunks")
+                   .where(~place.eqNullSafe(F.struct("first._key", "first._same", "first.start")))
+                   .withColumn("start", F.when(overlaps, F.col("middle")).otherwise(F.col("start")))
+                   .groupBy("_key", "_same").agg(F.collect_set(F.struct("start", "middle", "stop")).alias("spans")), "removed-chunks")
     marked = may_contain(texts, key_filter(spans, "_same"), F.col("_same"), "_in")
     cut = (marked.where("_in").drop("_in")
            .join(spans.withColumnsRenamed({"_key": "_k", "_same": "_s"}),
                  F.col("_key").eqNullSafe(F.col("_k")) & (F.col("_same") == F.col("_s")), "left")
-           .select("_key", "_text", F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType)).alias("spans")))
-    done = cut.withColumn("n_removed", F.size("spans").cast("long")).withColumn(
-        "n_removed_lines", F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["lines"]))
-    changed = done.where("n_removed > 0").mapInArrow(_cut, f"_key {kind}, _text string, n_removed long, n_removed_lines long")
-    same = done.where("n_removed = 0").drop("spans").unionByName(marked.where("not _in").select(
-        "_key", "_text", F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_removed_lines")))
-    return changed.unionByName(same).select(F.col("_key").alias(key), F.col("_text").alias(text), "n_removed", "n_removed_lines")
+           .select("_key", "_text", "spans"))
+    changed = cut.where("spans is not null").mapInArrow(_cut, f"_key {kind}, _text string, n_removed long, n_removed_lines long")
+    same = cut.where("spans is null").drop("spans").unionByName(marked.where("not _in").select("_key", "_text"))
+    none = F.lit(0).cast("long")
+    return changed.unionByName(same.select("_key", "_text", none.alias("n_removed"), none.alias("n_removed_lines"))).select(
+        F.col("_key").alias(key), F.col("_text").alias(text), "n_removed", "n_removed_lines")

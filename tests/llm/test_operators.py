@@ -130,6 +130,30 @@ def test_repeated_chunks_stay_once(spark):
     assert found[2].text.startswith("second") and found[2].text.endswith("end")
 
 
+def test_short_shared_passages_stay_once(spark):
+    # Made-up lines: passages of two to six lines, each in three otherwise different texts, and runs of equal lines.
+    rng = random.Random(8)
+    passages = [[f"passage {p} line {i}" for i in range(2 + p % 5)] for p in range(60)]
+    texts = []
+    for turn in range(3):
+        for p in rng.sample(range(60), 60):
+            own = [f"own {turn} {p} {i}" for i in range(rng.randint(0, 4))]
+            at = rng.randint(0, len(own))
+            texts.append([*own[:at], *passages[p], *own[at:]])
+    texts += [["same"] * 5, ["x", "same", "same", "y"], ["x"], ["y", "x"]]
+    seen, expected = {}, {}
+    for d, lines in enumerate(texts):
+        gone = set()
+        for i, pair in enumerate(zip(lines, lines[1:], strict=False)):
+            first = seen.setdefault(pair, (d, i))
+            gone |= {j for j in (i, i + 1) if first != (d, i) and (first[0] != d or j > first[1] + 1)}
+        expected[d] = ([line for j, line in enumerate(lines) if j not in gone], len(gone), len([j for j in gone if j - 1 not in gone]))
+    assert sum(n for _, n, _ in expected.values()) >= 2 * sum(map(len, passages))
+    rows = [(d, "\n".join(lines)) for d, lines in enumerate(texts)]
+    found = drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text.splitlines(), r.n_removed_lines, r.n_removed) for r in found} == expected
+
+
 def test_benchmark_hits(spark, docs):
     texts = _texts()
     words = texts[-1].lower().split()
