@@ -40,8 +40,9 @@ def _fits(ends: np.ndarray, capacity: int, shards: int) -> bool:
 def minimax_cuts(sizes: np.ndarray, shards: int) -> tuple[int, np.ndarray]:
     """The smallest feasible capacity, and the number of atoms before each inner cut.
 
-    Within that capacity the cuts lie as close to equal shares as they can, so
-    the last shard doesn't end up with the slack of all others.
+    Within that capacity each cut aims at an equal share of what is left for the
+    shards that are left. Atoms larger than such a share fill a shard alone and
+    don't count for the others. No shard is empty if there are enough atoms.
     """
     if not len(sizes):
         return 0, np.zeros(shards - 1, int)
@@ -56,10 +57,17 @@ def minimax_cuts(sizes: np.ndarray, shards: int) -> tuple[int, np.ndarray]:
         at = int(np.searchsorted(starts, after - low, "left"))
         earliest.append(at)
         after = int(starts[at])
+    large, share = np.zeros(len(sizes), bool), total / shards
+    while (sizes > share).sum() > large.sum():
+        large = sizes > share
+        share = sizes[~large].sum() / (shards - large.sum())
     cuts, at = [], 0
-    for i, least in enumerate(reversed(earliest), 1):
-        ideal = int(np.abs(starts - total * i / shards).argmin())
-        at = min(max(ideal, least, at), _reach(ends, at, low))
+    for shards_left, least in zip(range(shards, 1, -1), reversed(earliest), strict=True):
+        alone = large[at:]
+        aim = starts[at] + sizes[at:][~alone].sum() / max(1, shards_left - alone.sum())
+        ideal = int(np.abs(starts - aim).argmin())
+        most = max(len(sizes) - shards_left + 1, least, at)
+        at = min(max(ideal, least, at + 1), most, _reach(ends, at, low))
         cuts.append(at)
     return low, np.array(cuts)
 

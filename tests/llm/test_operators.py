@@ -193,6 +193,22 @@ def test_shards(docs):
     assert len({r.shard for r in rows if r.doc_id in (5, 6)}) == 1
 
 
+def test_one_large_group_leaves_no_shard_empty():
+    for at in (0, 300, 777, 1000):
+        sizes = np.insert(np.ones(1000, int), at, 500)
+        capacity, cuts = minimax_cuts(sizes, 40)
+        filled = sorted(map(sum, np.split(sizes, cuts)))
+        assert capacity == filled[-1] == 500
+        # The other shards would have 25.6 each if the large group lay between two of them.
+        assert filled[0] > 0 and filled[-2] < 30
+    rng = np.random.default_rng(4)
+    for _ in range(300):
+        sizes, shards = rng.integers(1, 50, rng.integers(1, 30)) ** rng.integers(1, 3), int(rng.integers(1, 12))
+        capacity, cuts = minimax_cuts(sizes, shards)
+        filled = [int(s.sum()) for s in np.split(sizes, cuts)]
+        assert len(filled) == shards and max(filled) == capacity and sum(n > 0 for n in filled) == min(shards, len(sizes))
+
+
 def test_archives_round_trip(spark):
     # Made-up pages; 1, 3 and 9 share a payload.
     pages = [(1, "http://a/", "<p>é</p>"), (3, None, "<p>é</p>"), (9, "http://b/", "<p>é</p>"), (4, "http://c/", None), (5, "u", "x\r\n\r\ny")]
