@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reconkit.llm.centroids import cluster_vectors
 from reconkit.llm.decontamination import benchmark_hits
+from reconkit.llm.embedding_dedup import near_duplicate_vectors
 from reconkit.llm.exact_dedup import exact_duplicates
 from reconkit.llm.line_dedup import drop_repeated_chunks
 from reconkit.llm.mixing import mix_sources
 from reconkit.llm.near_dedup import near_duplicates
 from reconkit.llm.passage_dedup import remove_repeated_passages
 from reconkit.llm.quality import resample
+from reconkit.llm.ranked_search import best_documents
 from reconkit.llm.sharding import shard_documents
 from reconkit.llm.toxicity import fit, score_toxicity
 from reconkit.llm.warc import read_archives, write_archives
@@ -89,3 +92,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = remove_repeated_passages(_table(spark, data_dir, "documents"))
     return cut.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"), "n_removed", "n_spans",
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster after five rounds over 40 centroids, with distances and the centroid's digest."""
+    return cluster_vectors(_table(spark, data_dir, "embeddings"), clusters=40, rounds=5)
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match the words of each benchmark item best."""
+    return best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=50)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links to others of its label with a cosine of 0.98 or more, and the group these lead to."""
+    return near_duplicate_vectors(_table(spark, data_dir, "embeddings"), threshold=0.98)
