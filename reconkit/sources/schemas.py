@@ -119,6 +119,23 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Market data that some reports look up; not part of the reconciliation's own tables.
+LOOKUP_SCHEMAS: dict[str, T.StructType] = {
+    "business_calendar": _schema(
+        ("calendar_day_id", T.LongType()),
+        ("currency_code", T.StringType()),
+        ("calendar_date", T.DateType()),
+        ("is_business_day", T.BooleanType()),
+        ("holiday_name", T.StringType()),
+    ),
+    "fx_rates": _schema(
+        ("fx_rate_id", T.LongType()),
+        ("currency_code", T.StringType()),
+        ("rate_date", T.DateType()),
+        ("usd_per_unit", T.DecimalType(18, 8)),
+    ),
+}
+
 # Parents before children, the order in which a load must validate and write.
 LOAD_ORDER: tuple[str, ...] = (
     "currencies",

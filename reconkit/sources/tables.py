@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reconkit.sources.schemas import SCHEMAS, TABLE_NAMES
+from reconkit.sources.schemas import LOOKUP_SCHEMAS, SCHEMAS, TABLE_NAMES
 
 
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
@@ -19,6 +19,11 @@ def load_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet")
     return spark.read.schema(SCHEMAS[name]).format(fmt).load(path)
 
 
+def load_lookup(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Scan the business calendar or the FX rates."""
+    return spark.read.schema(LOOKUP_SCHEMAS[name]).format(fmt).load(table_path(data_dir, name, fmt))
+
+
 class Tables:
     """Lazily loaded bundle of the nine tables found in one folder.
 
