@@ -14,6 +14,8 @@ coefficients live on the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -61,12 +63,12 @@ def break_features(t: Tables) -> DataFrame:
     )
 
 
-def closure_pipeline() -> Pipeline:
+def closure_pipeline(regularisation: float = 0.01) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC, outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=regularisation)
     return Pipeline(stages=[*indexers, encoder, assembler, lr])
 
 
@@ -87,6 +89,34 @@ def held_out_auc(features: DataFrame, test_fraction: float = 0.2, seed: int = 7)
     return float(evaluator.evaluate(model.transform(test)))
 
 
+def cross_fitted(features: DataFrame, folds: int = 3) -> DataFrame:
+    """Closed breaks with the ``predicted`` chance of closing as timing, each from a model that never saw it.
+
+    Breaks are dealt into ``folds`` by a hash of their id. Almost no
+    regularisation keeps mean predictions of every exception code at its rate.
+    """
+    closed = labelled_closed(features).withColumn("_fold", F.pmod(F.xxhash64("reconciliation_result_id"), F.lit(folds)))
+    rates = {r["_fold"]: (r["n"], r["timing"]) for r in closed.groupBy("_fold").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("timing")).collect()}
+    scored = []
+    for fold in rates:
+        others = [rates[f] for f in rates if f != fold]
+        total, timing = sum(n for n, _ in others), sum(n for _, n in others)
+        own = closed.where(F.col("_fold") == fold)
+        if 0 < timing < total:
+            model = closure_pipeline(1e-5).fit(closed.where(F.col("_fold") != fold))
+            scored.append(model.transform(own).withColumn("predicted", vector_to_array("probability")[1]).select(*closed.columns, "predicted"))
+        else:  # nothing to tell apart: all that was seen, if anything, closed the same way
+            scored.append(own.withColumn("predicted", F.lit(timing / total if total else 0.5)))
+    return reduce(DataFrame.unionByName, scored) if scored else closed.withColumn("predicted", F.lit(0.5))
+
+
+def closure_calibration(scored: DataFrame) -> DataFrame:
+    """Predicted against actual timing closures, per exception code and tenth of probability."""
+    return scored.groupBy("exception_code", F.least(F.floor(F.col("predicted") * 10), F.lit(9)).cast("int").alias("probability_band")).agg(
+        F.count(F.lit(1)).alias("break_count"), F.sum("label").cast("long").alias("timing_count"),
+        F.avg("predicted").alias("average_predicted"), F.avg("label").alias("actual_share"))
+
+
 def score_open_breaks(model: PipelineModel, features: DataFrame) -> DataFrame:
     scored = model.transform(features.where(is_open()))
     return scored.select(

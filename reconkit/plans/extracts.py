@@ -16,9 +16,18 @@ from pyspark.sql import types as T
 from reconkit.operators import dashboard, reports
 from reconkit.operators.detail import reconciliation_detail, result_outline
 from reconkit.plans.common import DEFAULT_AS_OF, RECONCILIATION_DETAIL_SQL
-from reconkit.plans.reporting import AGED_SELECT_SQL, MONTHLY_SUMMARY_SQL
+from reconkit.plans.reporting import (
+    AGED_EXCEPTIONS_SQL,
+    AGED_SELECT_SQL,
+    EXCEPTION_SUMMARY_SQL,
+    MONTHLY_SUMMARY_SQL,
+    OPEN_BREAKS_SQL,
+    RECONCILIATION_ACCURACY_SQL,
+    RECONCILIATION_DETAIL_QUERY_SQL,
+)
 from reconkit.session import job_output_dir
-from reconkit.sources.extracts import dataset_inventory, export_report, read_extract, read_report_csv
+from reconkit.sources.extracts import dataset_inventory, export_report, merge_report_csv, read_extract, read_report_csv
+from reconkit.sources.schemas import SCHEMAS, TABLE_NAMES
 from reconkit.sources.tables import Tables, load_tables
 from reconkit.sources.writers import write_table
 
@@ -127,6 +136,29 @@ def publish_views(spark: SparkSession, t: Tables, as_of: str | dt.date) -> list[
     return list(views)
 
 
+def publish_sql_tables(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Publish the nine tables and six views under their own names for SQL; one row for each name with its size.
+
+    Older definitions of these names in the session are replaced.
+    """
+    t = load_tables(spark, data_dir)
+    for name in TABLE_NAMES:
+        t[name].createOrReplaceTempView(name)
+    kinds = dict.fromkeys(TABLE_NAMES, "TABLE") | dict.fromkeys(publish_views(spark, t, as_of), "VIEW")
+    return spark.sql("\nUNION ALL\n".join(
+        f"SELECT '{name}' AS object_name, '{kind}' AS kind, count(*) AS row_count, {len(spark.table(name).columns)} AS column_count FROM {name}"
+        for name, kind in kinds.items()))
+
+
+PUBLISH_SQL_TABLES_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{name}' AS object_name, 'TABLE' AS kind, (SELECT count(*) FROM {name}) AS row_count, {len(SCHEMAS[name])} AS column_count"
+     for name in TABLE_NAMES]
+    + [f"SELECT '{name}', 'VIEW', (SELECT count(*) FROM ({sql})), {columns}" for name, sql, columns in (
+        ("vw_reconciliation_detail", RECONCILIATION_DETAIL_QUERY_SQL, 44), ("vw_open_breaks", OPEN_BREAKS_SQL, 33),
+        ("vw_aged_exceptions", AGED_EXCEPTIONS_SQL, 24), ("vw_monthly_reconciliation_summary", MONTHLY_SUMMARY_SQL, 9),
+        ("vw_exception_summary", EXCEPTION_SUMMARY_SQL, 9), ("vw_reconciliation_accuracy", RECONCILIATION_ACCURACY_SQL, 11))])
+
+
 def publish_tables(spark: SparkSession, t: Tables, out_dir: str, as_of: str | dt.date) -> DataFrame:
     publish_views(spark, t, as_of)
     written = {}
@@ -152,10 +184,10 @@ UNION ALL SELECT 'monthly_summary', count(*), count(*) = 0 FROM (""" + MONTHLY_S
 
 # Dashboard refresh ----------------------------------------------------------------
 
-# Accepted header spellings of the dashboard's extracts, besides the canonical names.
+# Accepted header spellings of the dashboard's extracts, the preferred one first.
 EXTRACT_ALIASES = {
     "exception_code": ["exception_type_code", "exception_type", "break_type", "code"],
-    "exception_priority": ["priority", "priority_level"],
+    "exception_priority": ["priority", "priority_level", "exception_priority"],
     "break_status": ["status", "reconciliation_status", "result_status"],
     "aging_bucket": ["age_bucket", "bucket"],
     "reconciliation_month": ["reporting_month", "month", "run_month", "period_month"],
@@ -192,3 +224,21 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_A
 def read_report_extracts(spark: SparkSession, path: str) -> DataFrame:
     """Read an open-breaks extract back into canonical text columns (any header case, padded cells)."""
     return read_report_csv(spark, path, OPEN_EXTRACT_COLUMNS, EXTRACT_ALIASES)
+
+
+TEAM_EXTRACT_SCHEMA = {
+    _ID: "bigint", "team": "int", "exception_code": "string", "exception_priority": "string", "break_status": "string",
+    "break_open_date": "date", "days_open": "int", "fund_code": "string", "account_number": "string", "notes": "string",
+}
+
+
+def merge_team_extracts(spark: SparkSession, paths: dict[int, str], inventory_path: str) -> DataFrame:
+    """Open-break extracts of several teams, whatever their headers, as one list with typed canonical columns.
+
+    ``paths`` gives each team's extract. File name, row count and emptiness of
+    each are written to ``inventory_path``.
+    """
+    columns = [c for c in TEAM_EXTRACT_SCHEMA if c != "team"]
+    merged, inventory = merge_report_csv(spark, {str(team): path for team, path in paths.items()}, columns, EXTRACT_ALIASES, "team")
+    write_table(inventory, inventory_path)
+    return merged.select(*[F.col(c).cast(kind).alias(c) for c, kind in TEAM_EXTRACT_SCHEMA.items()])

@@ -27,6 +27,14 @@ def reconciliation_detail(spark: SparkSession, data_dir: str, as_of: str = DEFAU
 RECONCILIATION_DETAIL_QUERY_SQL = "WITH " + RECONCILIATION_DETAIL_SQL + "\nSELECT * FROM detail"
 
 
+def full_detail(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Every stored result with all its details, in order of result id, for review line by line."""
+    return reports.full_detail(_detail(load_tables(spark, data_dir), as_of))
+
+
+FULL_DETAIL_SQL = RECONCILIATION_DETAIL_QUERY_SQL + " ORDER BY reconciliation_result_id"
+
+
 def open_breaks(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return reports.open_breaks(load_tables(spark, data_dir), as_of)
 

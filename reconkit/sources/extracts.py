@@ -82,14 +82,14 @@ def conform_columns(names: list[str], aliases: dict[str, list[str]]) -> dict[int
     """Map header positions to canonical names, ignoring case and surrounding white space.
 
     ``aliases`` lists, per canonical name, the accepted header spellings in
-    preference order (the canonical name itself is always accepted first).
-    The first listed alias present wins; a canonical name with no header is
-    simply absent.
+    preference order. The canonical name is accepted too: where it is listed, or
+    first if it isn't. The first of them that is present wins; a canonical name
+    with no header is simply absent.
     """
     normalized = [n.strip().lower() for n in names]
     mapping: dict[int, str] = {}
     for canonical, alts in aliases.items():
-        for alt in [canonical, *alts]:
+        for alt in alts if canonical in alts else [canonical, *alts]:
             key = alt.strip().lower()
             if key in normalized:
                 pos = normalized.index(key)
@@ -130,6 +130,18 @@ def read_report_csv(spark: SparkSession, path: str, columns: list[str],
     return raw.select(*cells)
 
 
+def merge_report_csv(spark: SparkSession, paths: dict[str, str], columns: list[str], aliases: dict[str, list[str]],
+                     source: str) -> tuple[DataFrame, DataFrame]:
+    """Extracts that may head their columns differently as one table, and an inventory of them.
+
+    ``paths`` names each extract; that name is the column ``source``. Each is
+    conformed by its own header. Missing and empty extracts add no rows.
+    """
+    frames = {name: read_report_csv(spark, path, columns, aliases) for name, path in paths.items()}
+    merged = reduce(DataFrame.unionByName, [df.withColumn(source, F.lit(name)) for name, df in frames.items()])
+    return merged, dataset_inventory(spark, frames)
+
+
 def dataset_inventory(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
     """``file_name``, ``row_count`` and ``is_empty`` for each named dataset (one count per dataset)."""
     parts = [

@@ -64,3 +64,25 @@ def test_missing_and_empty_extracts(spark):
     kpis, inventory = extracts.refresh_from_extracts(spark, folder)
     assert tuple(kpis.first()) == (0, 0, 0, 0, 0)
     assert all(r.is_empty for r in inventory.collect())
+
+
+def test_sql_names(spark, small_dir):
+    spark.range(3).createOrReplaceTempView("funds")  # an older definition
+    assert assert_same(extracts.publish_sql_tables(spark, small_dir), small_dir, extracts.PUBLISH_SQL_TABLES_SQL) == 15
+    joined = spark.sql("SELECT count(*) FROM vw_open_breaks b JOIN funds f USING (fund_code) JOIN accounts a ON a.fund_id = f.fund_id")
+    assert joined.first()[0] > 0
+
+
+def test_team_extracts_with_different_headers(spark):
+    # Made-up extracts: several names of one list, padded cells, an empty and a missing file.
+    folder = tempfile.mkdtemp(prefix="reconkit-csv-")
+    texts = {0: "reconciliation_result_id,exception_priority,PRIORITY,status,Break_Type,notes\n1,Low, High ,OPEN,A,x\n2,Low,,ESCALATED,B,\n",
+             1: "notes,exception_type,exception_code,days_open,reconciliation_result_id\n n ,second,first,7,3\n", 2: ""}
+    for team, text in texts.items():
+        with open(f"{folder}/{team}.csv", "w") as fh:
+            fh.write(text)
+    found = extracts.merge_team_extracts(spark, {team: f"{folder}/{team}.csv" for team in range(4)}, f"{folder}/inventory")
+    rows = sorted(tuple(r) for r in found.select("reconciliation_result_id", "team", "exception_code", "exception_priority", "break_status",
+                                                 "days_open", "notes").collect())
+    assert rows == [(1, 0, "A", "High", "OPEN", None, "x"), (2, 0, "B", None, "ESCALATED", None, None), (3, 1, "first", None, None, 7, "n")]
+    assert sorted(map(tuple, spark.read.parquet(f"{folder}/inventory").collect())) == [("0", 2, False), ("1", 1, False), ("2", 0, True), ("3", 0, True)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from reconkit.operators import model
-from reconkit.plans.model import break_closure_model
+from reconkit.plans.model import break_closure_calibration, break_closure_model
 from reconkit.sources.tables import load_tables
 
 
@@ -24,3 +24,18 @@ def test_scores_every_open_break(spark, small_dir):
     date = scored.where(F.col("exception_code") == "DATE_MISMATCH").agg(F.avg("timing_close_probability")).first()[0]
     other = scored.where(F.col("exception_code") != "DATE_MISMATCH").agg(F.avg("timing_close_probability")).first()[0]
     assert date > other
+
+
+def test_calibration_counts_every_closed_break_once(spark, medium_dir):
+    found = break_closure_calibration(spark, medium_dir).collect()
+    t = load_tables(spark, medium_dir)
+    closed = t.reconciliation_results.where(F.col("break_status").isin("RESOLVED", "CLOSED_AS_TIMING", "CLOSED_AS_VALID")).join(
+        t.exception_types, "exception_type_id", "left").groupBy("exception_code").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("break_status") == "CLOSED_AS_TIMING").alias("timing")).collect()
+    assert len({(r.exception_code, r.probability_band) for r in found}) == len(found)
+    for code in closed:
+        own = [r for r in found if r.exception_code == code.exception_code]
+        assert (sum(r.break_count for r in own), sum(r.timing_count for r in own)) == (code.n, code.timing)
+        predicted = sum(r.average_predicted * r.break_count for r in own) / code.n
+        assert abs(predicted - code.timing / code.n) < (0.05 if code.n >= 200 else 0.3), code
+        assert all(r.probability_band <= 10 * r.average_predicted <= r.probability_band + 1 for r in own)

@@ -9,6 +9,7 @@ from tests.oracle import assert_same
 
 CASES = [
     ("reconciliation_detail", reporting.reconciliation_detail, reporting.RECONCILIATION_DETAIL_QUERY_SQL, False),
+    ("full_detail", reporting.full_detail, reporting.FULL_DETAIL_SQL, True),
     ("open_breaks", reporting.open_breaks, reporting.OPEN_BREAKS_SQL, False),
     ("aged_exceptions", reporting.aged_exceptions, reporting.AGED_EXCEPTIONS_SQL, False),
     ("monthly_summary", reporting.monthly_summary, reporting.MONTHLY_SUMMARY_SQL, True),
