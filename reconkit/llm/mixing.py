@@ -44,7 +44,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), s
     Sources weigh ``weights`` in turn, in code point order with the null source
     last, and share ``share`` of all words. Columns: the key, ``source``,
     ``size`` (words; null texts have none), ``source_size``, ``target`` and
-    ``taken``. The offer on which a source reaches its target is taken in part.
+    ``taken``. Documents are taken whole, but for the one on which the budget
+    ends, so a source gives its target to within a document or so.
     Repeated rows count on their own; texts without words are never taken.
     Sources are few (names of corpora): their totals are handled on the driver.
     """
@@ -74,13 +75,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), s
               .join(F.broadcast(plan), F.col("_source").eqNullSafe(F.col("_name")))
               .select("_key", "_source", "size", "source_size", "target", "_block", "_row", "_end"))
 
+    # The queue alone decides: a source without a target has no words to offer.
     offers = (queued.withColumn("_pass", F.explode(F.sequence(F.lit(0), F.lit(MAX_PASSES - 1))))
-              .withColumn("_until", F.col("_end") + F.col("_pass") * F.col("source_size"))
-              .withColumn("_words", F.greatest(F.lit(0), F.least(
-                  F.col("size"), F.round("target").cast("long") - F.col("_until") + F.col("size"))))
-              .where((F.col("_pass") == 0) | (F.col("_words") > 0))
-              .withColumn("_finish", F.when(F.col("_words") > 0, F.least(F.col("_until") / F.col("target"), F.lit(1.0)))
-                          .otherwise(F.lit(2.0))))
+              .withColumn("_finish", F.coalesce((F.col("_end") + F.col("_pass") * F.col("source_size")) / F.nullif("target", F.lit(0.0)), F.lit(0.0)))
+              .withColumn("_words", F.col("size")))
     by_time = ["_finish", "_source", "_pass", "_block", "_row"]
     line = take_in_order(offers, by_time, "_words", budget)
     return (line.groupBy("_source", "_block", "_row", "_key", "size", "source_size", "target")

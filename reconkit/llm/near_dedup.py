@@ -110,20 +110,26 @@ def _slots(shingles: np.ndarray) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << SLOTS_LOG2, np.uint8)
+    """How often each slot is used, for used slots only."""
     for batch in batches:
         slots, times = np.unique(_slots(textkit.text_buffers(batch.column(0))[0].view(np.uint64)), return_counts=True)
-        counts[slots] = np.minimum(counts[slots] + times, 255)
-    pieces = counts.reshape(-1, _PIECE)
-    used = np.flatnonzero(pieces.any(axis=1))
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([pieces[i].tobytes() for i in used], pa.binary())], ["piece", "counts"])
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(times)], ["slot", "n"])
+
 
+def _pack(table: pa.Table) -> pa.Table:
+    """The slots of a piece, ``_PIECE`` at most, as one row of bytes."""
+    slots, counts = table["slot"].to_numpy(), np.zeros(_PIECE, np.uint8)
+    counts[slots % _PIECE] = np.minimum(table["n"].to_numpy(), 255)
+    return pa.table({"piece": pa.array(slots[:1] // _PIECE), "counts": pa.array([counts.tobytes()], pa.binary())})
 
-def _add(table: pa.Table) -> pa.Table:
-    total = np.zeros(_PIECE, np.int64)
-    for counts in table["counts"]:
-        total = np.minimum(total + np.frombuffer(counts.as_buffer(), np.uint8), 255)
-    return pa.table({"piece": table["piece"][:1], "counts": pa.array([total.astype(np.uint8).tobytes()], pa.binary())})
+
+def shingle_counts(sets: DataFrame) -> np.ndarray:
+    """Uses of each slot over all ``sets``, added up by Spark before they are packed."""
+    used = sets.select("shingles").mapInArrow(_count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    counts = np.zeros(1 << SLOTS_LOG2, np.uint8)
+    for r in used.groupBy(F.shiftright("slot", 16)).applyInArrow(_pack, "piece long, counts binary").collect():
+        counts[r["piece"] * _PIECE:][:_PIECE] = np.frombuffer(r["counts"], np.uint8)
+    return counts
 
 
 def _rarest(counts: np.ndarray, percent: int):
@@ -201,13 +207,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text: st
     open_ = divided(found)
     if not open_.isEmpty():
         sets = staged(sets_of(open_.select(F.col("b").alias("node"))), "open-sets")
-        counts = np.zeros(1 << SLOTS_LOG2, np.uint8)
-        for r in sets.select("shingles").mapInArrow(_count, "piece long, counts binary").groupBy("piece").applyInArrow(
-                _add, "piece long, counts binary").collect():
-            counts[r["piece"] * _PIECE:][:_PIECE] = np.frombuffer(r["counts"], np.uint8)
-        common = docs.sparkSession.sparkContext.broadcast(counts)
+        common = docs.sparkSession.sparkContext.broadcast(shingle_counts(sets))
         rarest = staged(sets.mapInArrow(lambda batches: _rarest(common.value, percent)(batches),
                                         "b long, size long, own long, at long, shingle long"), "rarest-shingles")
+        common.destroy()
 
         sized = open_.join(rarest.where("at = 1").select("b", "own"), "b")
         typical = staged(sized.groupBy("bucket").agg(F.min(F.struct("own", "b", "c")).alias("t")), "typical-nodes")

@@ -171,13 +171,31 @@ def test_benchmark_hits(spark, docs):
         assert found[i].items_sha256 == hashlib.sha256(",".join(sorted(names)).encode()).hexdigest()
 
 
-def test_mix_meets_its_targets(docs):
+def test_mix_equals_a_queue(spark):
     assert share_targets([10, 100, 0], [1, 1, 1], 110) == [30.0, 80.0, 0.0]
-    rows = mix_sources(docs).collect()
-    assert len(rows) == docs.count() and sorted(map(str, rows)) == sorted(map(str, mix_sources(docs).collect()))
+    rng = random.Random(9)
+    texts = [" ".join(["w"] * rng.choice([0, 1, 5, 30, 200])) for _ in range(300)]
+    rows = [(i, t, rng.choice(["a", "a", "a", "b", None]), 1) for i, t in enumerate([*texts, None, *texts[:5]])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size int")
+    found = {r.doc_id: r for r in mix_sources(docs).collect()}
+    order = {r.doc_id: (r.block, r.order) for r in docs.selectExpr(
+        "doc_id", "xxhash64(17, doc_id) AS order", "pmod(shiftright(xxhash64(17, doc_id), 40), 4096L) AS block").collect()}
+    offers = []
     for source in ("a", "b", None):
-        own = [r for r in rows if r.source == source]
-        assert abs(sum(r.taken for r in own) - own[0].target) <= 2
+        own = sorted((r for r in found.values() if r.source == source), key=lambda r: order[r.doc_id])
+        given = 0
+        for turn in range(3):
+            for place, r in enumerate(own):
+                given += r["size"]
+                offers.append((given / r.target, source is not None, source or "", turn, place, r))
+    left, taken = sum(r["size"] for r in found.values()), dict.fromkeys(found, 0)
+    for *_, r in sorted(offers, key=lambda o: o[:5]):
+        taken[r.doc_id] += min(r["size"], left)
+        left -= min(r["size"], left)
+    assert {i: r.taken for i, r in found.items()} == taken and len(found) == len(rows)
+    for source in ("a", "b", None):
+        own = [r for r in found.values() if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 400
         assert all(0 <= r.taken <= 3 * r["size"] for r in own)
 
 
