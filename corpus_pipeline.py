@@ -7,6 +7,7 @@ Parquet to the session's shared folder and reads it back for the next stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reconkit.llm.decontamination import benchmark_hits
 from reconkit.llm.mixing import mix_sources, repeat_documents
@@ -36,8 +37,12 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights; documents of heavy sources repeat, some of light ones go."""
-    return repeat_documents(docs, mix_sources(docs))
+    """Bring the sources to their target weights; documents of heavy sources repeat, some of light ones go.
+
+    Rows are told apart by a number of their own, so null and repeated ids do no harm.
+    """
+    numbered = staged(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    return repeat_documents(numbered, mix_sources(numbered, key="__row"), key="__row").drop("__row")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
