@@ -30,23 +30,31 @@ LEAST_ASSOCIATION = 25.0
 """Log-likelihood ratio from which a word becomes a term."""
 NEIGHBOURS = 15
 BLOCK = 64
+_TIE = 1e-12
+"""Cosines that differ by less are equal."""
 REMEMBERED = 10_000
 """Scores of term counts that a worker keeps for copies of a text."""
 
 
 class Index(NamedTuple):
+    """Examples by their vector: those of equal vectors are one entry, so all of them vote or none."""
+
     terms: dict[bytes, int]
     idf: np.ndarray
     places: np.ndarray
-    """Places of examples in their blocks: all postings, ordered by term and block."""
+    """Places of entries in their blocks: all postings, ordered by term and block."""
     weights: np.ndarray
     """Weight of each posting."""
     starts: np.ndarray
     """Where the postings of cell ``term * blocks + block`` start; the next cell's start ends them."""
     peaks: np.ndarray
     """Largest weight of each term (row) in each block (column)."""
-    keys: list
+    keys: list[list]
+    """Of each entry, the smallest keys of its examples, ``NEIGHBOURS`` at most."""
     toxic: np.ndarray
+    """Number of toxic examples of each entry."""
+    counts: np.ndarray
+    """Number of all examples of each entry."""
 
 
 def vector(counts: dict[int, int], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -57,9 +65,14 @@ def vector(counts: dict[int, int], idf: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def build_index(terms: dict[bytes, int], idf: np.ndarray, examples: list[tuple[object, bool, dict[int, int]]]) -> Index:
-    blocks = max(1, -(-len(examples) // BLOCK))
-    vectors = [vector(counts, idf) for _, _, counts in examples]
-    rows = np.repeat(np.arange(len(examples)), [len(found) for found, _ in vectors])
+    """An index of ``examples``: key, whether toxic, and how often each term occurs."""
+    entries: dict[tuple, tuple[np.ndarray, np.ndarray, list]] = {}
+    for key, toxic, counts in examples:
+        found, weights = vector(counts, idf)
+        entries.setdefault((found.tobytes(), np.round(weights, 12).tobytes()), (found, weights, []))[2].append((key, toxic))
+    vectors, members = [e[:2] for e in entries.values()], [e[2] for e in entries.values()]
+    blocks = max(1, -(-len(vectors) // BLOCK))
+    rows = np.repeat(np.arange(len(vectors)), [len(found) for found, _ in vectors])
     held = np.concatenate([np.zeros(0, np.int64), *(found for found, _ in vectors)])
     weights = np.concatenate([np.zeros(0), *(found for _, found in vectors)])
     order = np.lexsort((rows, held))
@@ -67,17 +80,18 @@ def build_index(terms: dict[bytes, int], idf: np.ndarray, examples: list[tuple[o
     peaks = np.zeros(len(terms) * blocks)
     np.maximum.at(peaks, cells, weights)
     return Index(terms, idf, (rows % BLOCK).astype(np.uint8), weights, np.searchsorted(cells, np.arange(len(peaks) + 1)),
-                 peaks.reshape(-1, blocks), [e[0] for e in examples], np.array([e[1] for e in examples], float))
+                 peaks.reshape(-1, blocks), [sorted(k for k, _ in m)[:NEIGHBOURS] for m in members],
+                 np.array([sum(t for _, t in m) for m in members], float), np.array([len(m) for m in members], float))
 
 
-def nearest(index: Index, terms: np.ndarray, weights: np.ndarray, k: int, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` examples of largest cosine above 0, with their cosines; ``but`` is left out."""
+def nearest(index: Index, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Entries that hold the ``k`` examples of largest cosine above 0 and all that tie with the last, with their cosines."""
     limits = weights @ index.peaks[terms]
     order = np.argsort(-limits, kind="stable")
     cells = terms * index.peaks.shape[1]
-    rows, scores = np.zeros(0, np.int64), np.zeros(0)
+    rows, scores, least = np.zeros(0, np.int64), np.zeros(0), 0.0
     for block in order:
-        if limits[block] <= 0 or len(scores) == k and scores[-1] >= limits[block]:
+        if limits[block] <= 0 or limits[block] < least:
             break
         own = np.zeros(BLOCK)
         first, end = index.starts[cells + block], index.starts[cells + block + 1]
@@ -86,7 +100,10 @@ def nearest(index: Index, terms: np.ndarray, weights: np.ndarray, k: int, but: i
         places = np.flatnonzero(own)
         rows, scores = np.append(rows, places + block * BLOCK), np.append(scores, own[places])
         best = np.lexsort((rows, -scores))
-        best = best[rows[best] != but][:k]
+        enough = int(np.searchsorted(np.cumsum(index.counts[rows[best]]), k))
+        if enough < len(best):
+            least = scores[best[enough]] - _TIE
+            best = best[scores[best] >= least]
         rows, scores = rows[best], scores[best]
     return rows, np.minimum(scores, 1.0)
 
@@ -94,19 +111,50 @@ def nearest(index: Index, terms: np.ndarray, weights: np.ndarray, k: int, but: i
 def vote(index: Index, rows: np.ndarray, cosines: np.ndarray) -> float:
     """Share of toxic neighbours, each weighing the inverse of its distance."""
     weights = 1 / (1.1 - cosines)
-    return float(weights @ index.toxic[rows] / weights.sum())
+    return float(weights @ index.toxic[rows] / (weights @ index.counts[rows]))
+
 
+def votes_of_examples(index: Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What the others say of each example: votes, and how many toxic and how many examples got each.
 
-def isotonic(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Never-falling label rates over the votes (pool adjacent violators), smoothed by one example of each kind."""
+    Examples of one entry and label get the same vote, so it is taken once.
+    """
+    found = []
+    for at in range(len(index.counts)):
+        cells = np.arange(len(index.terms)) * index.peaks.shape[1] + at // BLOCK
+        terms, weights = [], []
+        for term, cell in enumerate(cells):
+            span = slice(index.starts[cell], index.starts[cell + 1])
+            here = np.flatnonzero(index.places[span] == at % BLOCK)
+            if len(here):
+                terms.append(term)
+                weights.append(index.weights[span][here[0]])
+        for toxic, n in ((1.0, index.toxic[at]), (0.0, index.counts[at] - index.toxic[at])):
+            if n:
+                counts, bad = index.counts.copy(), index.toxic.copy()
+                counts[at] -= 1
+                bad[at] -= toxic
+                others = index._replace(counts=counts, toxic=bad)
+                rows, cosines = nearest(others, np.array(terms), np.array(weights), NEIGHBOURS)
+                if counts[rows].sum():
+                    found.append((vote(others, rows, cosines), toxic * n, n))
+    return tuple(np.array(found, float).reshape(-1, 3).T)
+
+
+def isotonic(votes: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Toxic shares that never fall as votes rise (pool adjacent violators).
+
+    One more example of each kind, spread evenly over the votes before pooling,
+    keeps shares off 0 and 1.
+    """
     pools: list[list[float]] = []
-    for x in np.unique(votes):
-        same = labels[votes == x]
-        pools.append([x, float(same.sum()), float(len(same))])
+    distinct = np.unique(votes)
+    for x in distinct:
+        pools.append([x, toxic[votes == x].sum() + 1 / len(distinct), counts[votes == x].sum() + 2 / len(distinct)])
         while len(pools) > 1 and pools[-2][1] * pools[-1][2] >= pools[-1][1] * pools[-2][2]:
             top, good, n = pools.pop()
             pools[-1] = [top, pools[-1][1] + good, pools[-1][2] + n]
-    return np.array([p[0] for p in pools]), np.array([(p[1] + 1) / (p[2] + 2) for p in pools])
+    return np.array([p[0] for p in pools]), np.array([p[1] / p[2] for p in pools])
 
 
 def association(toxic: int, clean: int, all_toxic: int, all_clean: int) -> float:
@@ -147,7 +195,8 @@ class Model(NamedTuple):
 def fit(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", max_examples: int = MAX_EXAMPLES) -> Model:
     """Learn from the rows of ``labels`` (``key``, ``toxic``) whose text is in ``docs``.
 
-    Rows with a null key or label are left out, as are repeated texts.
+    Rows with a null key or label are left out. Of equal texts the one with the
+    smallest key counts.
     """
     spark = docs.sparkSession
     bound_batches(spark)
@@ -155,7 +204,8 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_
     chosen = (labels.where(F.col(key).isNotNull() & F.col("toxic").isNotNull())
               .select(F.col(key).alias("_key"), (F.col("toxic") > 0).alias("_toxic"))
               .orderBy(F.xxhash64("_key"), "_key", "_toxic").limit(max_examples))
-    sample = staged(texts.join(F.broadcast(chosen), "_key").dropDuplicates(["_text"]), "labelled-texts")
+    sample = staged(texts.join(F.broadcast(chosen), "_key").groupBy("_text").agg(F.min(F.struct("_key", "_toxic")).alias("_first"))
+                    .select("_first._key", "_first._toxic", "_text"), "labelled-texts")
     sizes = {r["_toxic"]: r["n"] for r in sample.groupBy("_toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     totals = sizes.get(True, 0), sizes.get(False, 0)
 
@@ -183,13 +233,7 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_
                   key=lambda r: r[0])
     plain = [toxic for _, toxic, counts in rows if not counts]
     index = build_index(terms, idf, [r for r in rows if r[2]])
-    votes, truth = [], []
-    for i, (_, toxic, counts) in enumerate(r for r in rows if r[2]):
-        found = nearest(index, *vector(counts, idf), NEIGHBOURS, but=i)
-        if len(found[0]):
-            votes.append(vote(index, *found))
-            truth.append(float(toxic))
-    return Model(index, *isotonic(np.array(votes), np.array(truth)), (sum(plain) + 0.5) / (len(plain) + 1) if plain else 0.0)
+    return Model(index, *isotonic(*votes_of_examples(index)), (sum(plain) + 0.5) / (len(plain) + 1) if plain else 0.0)
 
 
 def _score(model: Model):
@@ -203,7 +247,7 @@ def _score(model: Model):
             score = float(np.interp(vote(index, rows, cosines), model.votes, model.rates)) if len(rows) and len(model.votes) else model.base
             if len(memory) >= REMEMBERED:
                 memory.clear()
-            memory[known] = score, [index.keys[r] for r in rows]
+            memory[known] = score, [key for r in rows[:NEIGHBOURS] for key in index.keys[r]][:NEIGHBOURS]
         return memory[known]
 
     return one
@@ -226,7 +270,7 @@ def scorer(spark: SparkSession, model: Model, key_type: str = "bigint"):
 
 
 def score_toxicity(docs: DataFrame, model: Model, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """For every row of ``docs``: ``score`` (0 to 1) and ``neighbours``, the keys of the nearest examples.
+    """For every row of ``docs``: ``score`` (0 to 1) and ``neighbours``, keys of up to ``NEIGHBOURS`` nearest examples.
 
     A text without terms, null and empty ones included, gets the toxic share of
     such examples and no neighbours. An empty table gives no rows.
@@ -235,6 +279,7 @@ def score_toxicity(docs: DataFrame, model: Model, text: str = "text", key: str =
     return docs.select(F.col(key), score(F.col(text)).alias("_found")).select(key, "_found.score", "_found.neighbours")
 
 
-def drop_toxic(docs: DataFrame, model: Model, least: float = 0.5, text: str = "text") -> DataFrame:
+def drop_toxic(docs: DataFrame, model: Model, least: float = 0.5, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Rows of ``docs`` that score under ``least``, with all their columns."""
-    return docs.where(scorer(docs.sparkSession, model)(F.col(text))["score"] < least)
+    score = scorer(docs.sparkSession, model, docs.schema[key].dataType.simpleString())
+    return docs.where(score(F.col(text))["score"] < least)

@@ -236,19 +236,33 @@ def test_archives_round_trip(spark):
     assert found == {1: (9, "revisit", 9), 3: (9, "revisit", 9), 9: (9, "response", None), 4: (0, "response", None), 5: (6, "response", None)}
 
 
-def test_nearest_examples_are_exact():
+def test_votes_equal_brute_force():
     rng = random.Random(2)
     terms = {str(i).encode(): i for i in range(12)}
     idf = np.array([rng.uniform(1, 5) for _ in terms])
-    examples = [(i, i % 3 == 0, {rng.randrange(12): rng.randint(1, 4) for _ in range(3)}) for i in range(500)]
+    examples = [(i, i % 3 == 0, {rng.randrange(12): rng.randint(1, 3) for _ in range(rng.randint(1, 3))}) for i in range(600)]
     index = toxicity.build_index(terms, idf, examples)
-    dense = np.zeros((500, 12))
+    dense = np.zeros((600, 12))
     for i, (_, _, counts) in enumerate(examples):
         places, weights = toxicity.vector(counts, idf)
         dense[i, places] = weights
-    for _, _, counts in examples[:50]:
-        places, weights = toxicity.vector(counts, idf)
-        assert np.allclose(toxicity.nearest(index, places, weights, 15)[1], np.sort(dense[:, places] @ weights)[::-1][:15])
+    labels = np.array([e[1] for e in examples], float)
+
+    def expected(query: np.ndarray, but: int | None = None) -> float:
+        cosines = np.minimum(dense @ query, 1.0)
+        if but is not None:
+            cosines[but] = 0
+        near = (cosines >= max(np.sort(cosines)[-toxicity.NEIGHBOURS], 1e-9) - 1e-12)  # all that tie with the last one vote
+        return ((labels / (1.1 - cosines))[near].sum() / (1 / (1.1 - cosines))[near].sum())
+
+    for i in range(0, 600, 7):
+        assert np.isclose(toxicity.vote(index, *toxicity.nearest(index, *toxicity.vector(examples[i][2], idf), toxicity.NEIGHBOURS)), expected(dense[i]))
+    votes, toxic, counts = toxicity.votes_of_examples(index)
+    assert counts.sum() == 600 and toxic.sum() == labels.sum()
+    alone = np.array([expected(dense[i], i) for i in range(600)])
+    assert np.allclose(np.sort(np.repeat(votes, counts.astype(int))), np.sort(alone))
+    known, rates = toxicity.isotonic(votes, toxic, counts)
+    assert (np.diff(known) > 0).all() and (np.diff(rates) > 0).all() and 0 < rates[0] and rates[-1] < 1
 
 
 def test_toxicity_and_quality_on_held_out_rows(spark, medium_dir):
@@ -257,6 +271,7 @@ def test_toxicity_and_quality_on_held_out_rows(spark, medium_dir):
     labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
     scored = toxicity_scores(spark, medium_dir).where("held_out").join(labels, "doc_id").collect()
     assert sum(r.predicted == r.toxic for r in scored) / len(scored) > 0.9
+    assert 2 * sum(r.predicted for r in scored if r.toxic) > sum(r.toxic for r in scored)
     kept = quality_sample(spark, medium_dir).join(labels, "doc_id").collect()
     share = lambda q: sum(r.kept for r in kept if r.quality == q) / sum(r.quality == q for r in kept)
     assert share(1) > 0.9 > 0.2 > share(0)
