@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reconkit.operators import checks, constraints
 from reconkit.plans import quality, validation
 from reconkit.plans.common import DEFAULT_AS_OF
-from reconkit.session import job_output_dir, remove_own_folder
+from reconkit.session import job_output_dir, remove_own_folder, unique_suffix
 from reconkit.sources.schemas import LOAD_ORDER, primary_key
 from reconkit.sources.tables import Tables, load_tables
 from reconkit.sources.writers import write_table
@@ -41,7 +41,7 @@ def run_validation_suite(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
 
 def record_validation_suite(spark: SparkSession, t: Tables, out_dir: str, as_of: str | dt.date) -> DataFrame:
     checked_at = dt.datetime.now().replace(microsecond=0)
-    run_tag = checked_at.strftime("%Y%m%dT%H%M%S")
+    run_tag = f"{checked_at:%Y%m%dT%H%M%S}-{unique_suffix()}"
     rows = validation_suite(t, as_of).withColumns({
         "checked_at": F.lit(checked_at).cast("timestamp_ntz"),
         "as_of": F.lit(dt.date.fromisoformat(str(as_of))),
