@@ -1,18 +1,19 @@
 """Toxicity by nearest labelled examples under exact TF-IDF cosine.
 
-Terms are the words that the labelled examples associate with toxicity; their
-document frequencies come from the whole corpus. Examples lie in an inverted
-index whose postings are cut into blocks with the largest weight of each. A
-query opens blocks in order of the best score they could hold and stops when no
-closed block can reach the nearest examples found. These vote by distance, and
-isotonic regression on the examples turns votes into probabilities.
+Every word of the labelled examples is a term. Its weight is its TF-IDF, with
+document frequencies from the whole corpus, times a factor that is larger for
+words which toxic examples use more often than clean ones. Examples lie in an
+inverted index whose postings are cut into blocks with the largest weight of
+each. A query opens blocks in order of the best score they could hold and stops
+when no closed block can reach the nearest examples found. These vote by
+distance, and isotonic regression on the examples turns votes into probabilities.
 """
 
 from __future__ import annotations
 
-import math
+import hashlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,165 +24,190 @@ from pyspark.sql import functions as F
 from reconkit.llm.decontamination import split_words
 from reconkit.llm.staging import bound_batches, staged
 
-MAX_EXAMPLES = 20_000
+MAX_EXAMPLES = 5_000
 """Labelled rows that the index holds at most, chosen by a hash of their key."""
-MAX_TERMS = 4_000
-LEAST_ASSOCIATION = 25.0
-"""Log-likelihood ratio from which a word becomes a term."""
+CHANCE_ASSOCIATION = 10.0
+"""Log-likelihood ratio that a word may reach by chance; only what exceeds it raises the word's weight."""
+LEAST_FACTOR = 0.1
+"""Factor of words without association, where the most associated word has 1 more."""
 NEIGHBOURS = 15
 BLOCK = 64
 _TIE = 1e-12
 """Cosines that differ by less are equal."""
 REMEMBERED = 10_000
-"""Scores of term counts that a worker keeps for copies of a text."""
+"""Scores that a worker keeps for copies of a text."""
 
 
 class Index(NamedTuple):
-    """Examples by their vector: those of equal vectors are one entry, so all of them vote or none."""
+    """Postings are ordered by term and example; a cell holds those of one term in one block of examples."""
 
     terms: dict[bytes, int]
-    idf: np.ndarray
+    factors: np.ndarray
+    """What a term's frequency in a text is multiplied by."""
+    starts: np.ndarray
+    """Number of each term's first cell; the next term's ends them."""
+    blocks: np.ndarray
+    """Block of each cell."""
+    peaks: np.ndarray
+    """Largest weight in each cell."""
+    firsts: np.ndarray
+    """Number of each cell's first posting; the next cell's ends them."""
     places: np.ndarray
-    """Places of entries in their blocks: all postings, ordered by term and block."""
+    """Example of each posting."""
     weights: np.ndarray
     """Weight of each posting."""
-    starts: np.ndarray
-    """Where the postings of cell ``term * blocks + block`` start; the next cell's start ends them."""
-    peaks: np.ndarray
-    """Largest weight of each term (row) in each block (column)."""
-    keys: list[list]
-    """Of each entry, the smallest keys of its examples, ``NEIGHBOURS`` at most."""
+    keys: list
+    """Key of each example."""
     toxic: np.ndarray
-    """Number of toxic examples of each entry."""
-    counts: np.ndarray
-    """Number of all examples of each entry."""
-
-
-def vector(counts: dict[int, int], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Term numbers and weights of a text, scaled to length 1."""
-    terms = np.array(sorted(counts), np.int64)
-    weights = np.array([1 + math.log(counts[t]) for t in terms]) * idf[terms] if len(terms) else np.zeros(0)
-    return terms, weights / (np.linalg.norm(weights) or 1.0)
-
-
-def build_index(terms: dict[bytes, int], idf: np.ndarray, examples: list[tuple[object, bool, dict[int, int]]]) -> Index:
-    """An index of ``examples``: key, whether toxic, and how often each term occurs."""
-    entries: dict[tuple, tuple[np.ndarray, np.ndarray, list]] = {}
-    for key, toxic, counts in examples:
-        found, weights = vector(counts, idf)
-        entries.setdefault((found.tobytes(), np.round(weights, 12).tobytes()), (found, weights, []))[2].append((key, toxic))
-    vectors, members = [e[:2] for e in entries.values()], [e[2] for e in entries.values()]
-    blocks = max(1, -(-len(vectors) // BLOCK))
-    rows = np.repeat(np.arange(len(vectors)), [len(found) for found, _ in vectors])
-    held = np.concatenate([np.zeros(0, np.int64), *(found for found, _ in vectors)])
-    weights = np.concatenate([np.zeros(0), *(found for _, found in vectors)])
-    order = np.lexsort((rows, held))
-    rows, weights, cells = rows[order], weights[order], held[order] * blocks + rows[order] // BLOCK
-    peaks = np.zeros(len(terms) * blocks)
-    np.maximum.at(peaks, cells, weights)
-    return Index(terms, idf, (rows % BLOCK).astype(np.uint8), weights, np.searchsorted(cells, np.arange(len(peaks) + 1)),
-                 peaks.reshape(-1, blocks), [sorted(k for k, _ in m)[:NEIGHBOURS] for m in members],
-                 np.array([sum(t for _, t in m) for m in members], float), np.array([len(m) for m in members], float))
-
-
-def nearest(index: Index, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Entries that hold the ``k`` examples of largest cosine above 0 and all that tie with the last, with their cosines."""
-    limits = weights @ index.peaks[terms]
+    """1 for toxic examples, else 0."""
+
+
+def vector(terms: np.ndarray, counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Weights of a text's terms, scaled to length 1."""
+    weights = (1 + np.log(counts)) * factors[terms]
+    return weights / (np.linalg.norm(weights) or 1.0)
+
+
+def build_index(terms: dict[bytes, int], factors: np.ndarray, examples: list[tuple[object, bool, np.ndarray, np.ndarray]]) -> Index:
+    """An index of ``examples``: key, whether toxic, distinct terms and how often each occurs.
+
+    Examples with the same weightiest term are put side by side, so that blocks differ.
+    """
+    vectors = [vector(found, counts, factors) for _, _, found, counts in examples]
+    main = [int(e[2][v.argmax()]) if len(v) else -1 for e, v in zip(examples, vectors, strict=True)]
+    line = np.argsort(main, kind="stable")
+    sizes = [len(vectors[i]) for i in line]
+    places = np.repeat(np.arange(len(line)), sizes)
+    held = np.concatenate([np.zeros(0, np.int64), *(examples[i][2] for i in line)]).astype(np.int64)
+    weights = np.concatenate([np.zeros(0), *(vectors[i] for i in line)])
+    order = np.lexsort((places, held))
+    places, held, weights = places[order], held[order], weights[order]
+    cells = held * (len(line) // BLOCK + 1) + places // BLOCK
+    firsts = np.flatnonzero(np.diff(cells, prepend=-1))
+    return Index(terms, factors, np.searchsorted(held[firsts], np.arange(len(factors) + 1)), places[firsts] // BLOCK,
+                 np.maximum.reduceat(weights, firsts) if len(firsts) else weights, np.append(firsts, len(places)),
+                 places.astype(np.int32), weights, [examples[i][0] for i in line], np.array([examples[i][1] for i in line], float))
+
+
+def _spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers from each start up to its end, and which span each is from."""
+    sizes = ends - starts
+    of = np.repeat(np.arange(len(sizes)), sizes)
+    return np.arange(len(of)) + (starts - np.cumsum(sizes) + sizes)[of], of
+
+
+def nearest(index: Index, terms: np.ndarray, weights: np.ndarray, k: int, but: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` examples of largest cosine above 0 and all that tie with the last, with their cosines.
+
+    Example ``but`` is left out.
+    """
+    cells, of = _spans(index.starts[terms], index.starts[terms + 1])
+    blocks, heavy = index.blocks[cells], weights[of]
+    limits = np.bincount(blocks, heavy * index.peaks[cells], minlength=1)
     order = np.argsort(-limits, kind="stable")
-    cells = terms * index.peaks.shape[1]
-    rows, scores, least = np.zeros(0, np.int64), np.zeros(0), 0.0
-    for block in order:
-        if limits[block] <= 0 or limits[block] < least:
+    scores, least, done, step = np.zeros(len(index.keys)), 0.0, 0, 4
+    while True:
+        chosen = order[done:done + step]
+        chosen = chosen[(limits[chosen] > 0) & (limits[chosen] >= least)]
+        if not len(chosen):
             break
-        own = np.zeros(BLOCK)
-        first, end = index.starts[cells + block], index.starts[cells + block + 1]
-        for i in np.flatnonzero(first < end):
-            own[index.places[first[i]:end[i]]] += weights[i] * index.weights[first[i]:end[i]]
-        places = np.flatnonzero(own)
-        rows, scores = np.append(rows, places + block * BLOCK), np.append(scores, own[places])
-        best = np.lexsort((rows, -scores))
-        enough = int(np.searchsorted(np.cumsum(index.counts[rows[best]]), k))
-        if enough < len(best):
-            least = scores[best[enough]] - _TIE
-            best = best[scores[best] >= least]
-        rows, scores = rows[best], scores[best]
-    return rows, np.minimum(scores, 1.0)
+        opened = np.zeros(len(limits), bool)
+        opened[chosen] = True
+        here = np.flatnonzero(opened[blocks])
+        found, cell = _spans(index.firsts[cells[here]], index.firsts[cells[here] + 1])
+        scores += np.bincount(index.places[found], heavy[here][cell] * index.weights[found], minlength=len(scores))
+        if but is not None:
+            scores[but] = 0
+        if len(scores) >= k:
+            least = max(0.0, np.partition(scores, -k)[-k] - _TIE)
+        done, step = done + len(chosen), 2 * step
+    rows = np.flatnonzero((scores > 0) & (scores >= least))
+    rows = rows[np.argsort(-scores[rows], kind="stable")]
+    return rows, np.minimum(scores[rows], 1.0)
 
 
 def vote(index: Index, rows: np.ndarray, cosines: np.ndarray) -> float:
     """Share of toxic neighbours, each weighing the inverse of its distance."""
     weights = 1 / (1.1 - cosines)
-    return float(weights @ index.toxic[rows] / (weights @ index.counts[rows]))
-
+    return float(weights @ index.toxic[rows] / weights.sum())
 
-def votes_of_examples(index: Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What the others say of each example: votes, and how many toxic and how many examples got each.
 
-    Examples of one entry and label get the same vote, so it is taken once.
-    """
-    found = []
-    for at in range(len(index.counts)):
-        cells = np.arange(len(index.terms)) * index.peaks.shape[1] + at // BLOCK
-        terms, weights = [], []
-        for term, cell in enumerate(cells):
-            span = slice(index.starts[cell], index.starts[cell + 1])
-            here = np.flatnonzero(index.places[span] == at % BLOCK)
-            if len(here):
-                terms.append(term)
-                weights.append(index.weights[span][here[0]])
-        for toxic, n in ((1.0, index.toxic[at]), (0.0, index.counts[at] - index.toxic[at])):
-            if n:
-                counts, bad = index.counts.copy(), index.toxic.copy()
-                counts[at] -= 1
-                bad[at] -= toxic
-                others = index._replace(counts=counts, toxic=bad)
-                rows, cosines = nearest(others, np.array(terms), np.array(weights), NEIGHBOURS)
-                if counts[rows].sum():
-                    found.append((vote(others, rows, cosines), toxic * n, n))
-    return tuple(np.array(found, float).reshape(-1, 3).T)
-
-
-def isotonic(votes: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def isotonic(votes: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Toxic shares that never fall as votes rise (pool adjacent violators).
 
     One more example of each kind, spread evenly over the votes before pooling,
     keeps shares off 0 and 1.
     """
     pools: list[list[float]] = []
-    distinct = np.unique(votes)
-    for x in distinct:
-        pools.append([x, toxic[votes == x].sum() + 1 / len(distinct), counts[votes == x].sum() + 2 / len(distinct)])
+    distinct, which = np.unique(votes, return_inverse=True)
+    for x, bad, n in zip(distinct, np.bincount(which, toxic), np.bincount(which), strict=True):
+        pools.append([x, bad + 1 / len(distinct), n + 2 / len(distinct)])
         while len(pools) > 1 and pools[-2][1] * pools[-1][2] >= pools[-1][1] * pools[-2][2]:
-            top, good, n = pools.pop()
-            pools[-1] = [top, pools[-1][1] + good, pools[-1][2] + n]
+            top, bad, n = pools.pop()
+            pools[-1] = [top, pools[-1][1] + bad, pools[-1][2] + n]
     return np.array([p[0] for p in pools]), np.array([p[1] / p[2] for p in pools])
 
 
-def association(toxic: int, clean: int, all_toxic: int, all_clean: int) -> float:
-    """Log-likelihood ratio of a word's use in toxic against clean texts; 0 if clean texts use it as often."""
-    if toxic * all_clean <= clean * all_toxic:
-        return 0.0
-    share, total = (toxic + clean) / (all_toxic + all_clean), 0.0
+def association(toxic: np.ndarray, clean: np.ndarray, all_toxic: int, all_clean: int) -> np.ndarray:
+    """Log-likelihood ratio of words' use in toxic against clean texts; 0 if clean texts use them as often."""
+    share, total = (toxic + clean) / max(1, all_toxic + all_clean), np.zeros(len(toxic))
     for with_word, texts in ((toxic, all_toxic), (clean, all_clean)):
         for seen, expected in ((with_word, share * texts), (texts - with_word, (1 - share) * texts)):
-            total += 2 * seen * math.log(seen / expected) if seen else 0.0
-    return total
+            total += 2 * seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))
+    return np.where(toxic * all_clean > clean * all_toxic, total, 0.0)
+
 
+def _words_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number of toxic and of clean texts that hold each word."""
+    seen: dict[bool, Counter[bytes]] = {True: Counter(), False: Counter()}
+    for batch in batches:
+        for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            seen[toxic].update(set(split_words(text.as_py())))
+    words = list(seen[True].keys() | seen[False].keys())
+    yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), *(pa.array([seen[t][w] for w in words], pa.int64()) for t in (True, False))],
+                                     ["word", "toxic", "clean"])
 
-def _count_texts(only: dict[bytes, int] | None):
+
+def _texts_with_term(terms: Callable[[], dict[bytes, int]]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[bytes] = Counter()
+        known = terms()
+        seen = np.zeros(len(known), np.int64)
         for batch in batches:
             for text in batch.column(0):
-                seen.update({w for w in split_words(text.as_py()) if only is None or w in only})
-        yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "n"])
+                seen[[known[w] for w in set(split_words(text.as_py())) if w in known]] += 1
+        held = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(seen[held])], ["term", "n"])
+    return run
+
+
+def _term_counts(terms: dict[bytes, int], text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The text's distinct terms, sorted, and how often each occurs."""
+    return np.unique(np.array([terms[w] for w in split_words(text) if w in terms], np.int32), return_counts=True)
+
+
+def _vectors(terms: Callable[[], dict[bytes, int]]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_term_counts(terms(), text.as_py()) for text in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), batch.column(1), *(pa.array([f[i].astype(np.int32).tobytes() for f in found], pa.binary()) for i in (0, 1))],
+                ["_key", "_toxic", "terms", "counts"])
     return run
 
 
-def texts_with_word(texts: DataFrame, only: dict[bytes, int] | None = None, least: int = 1) -> dict[bytes, int]:
-    """Number of texts that hold each word, for words of ``only`` (null: all) in ``least`` texts or more."""
-    counts = texts.mapInArrow(_count_texts(only), "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return {bytes(r["word"]): r["n"] for r in counts.where(F.col("n") >= least).collect()}
+def _votes_of_others(index: Callable[[], Index]):
+    """What the others say of each example that shares a word with any."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, found = index(), []
+        at = {key: i for i, key in enumerate(known.keys)}
+        for batch in batches:
+            for key, terms, counts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
+                terms, counts = (np.frombuffer(x.as_buffer(), np.int32) for x in (terms, counts))
+                rows, cosines = nearest(known, terms, vector(terms, counts, known.factors), NEIGHBOURS, at[key])
+                if len(rows):
+                    found.append((vote(known, rows, cosines), known.toxic[at[key]]))
+        yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.float64()) for i in (0, 1)], ["vote", "toxic"])
+    return run
 
 
 class Model(NamedTuple):
@@ -189,65 +215,64 @@ class Model(NamedTuple):
     votes: np.ndarray
     rates: np.ndarray
     base: float
-    """Toxic share of the examples without any term; 0 without examples."""
+    """Toxic share of all examples, for texts that share no word with any; 0 without examples."""
 
 
 def fit(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", max_examples: int = MAX_EXAMPLES) -> Model:
     """Learn from the rows of ``labels`` (``key``, ``toxic``) whose text is in ``docs``.
 
-    Rows with a null key or label are left out. Of equal texts the one with the
-    smallest key counts.
+    Rows with a null key or label are left out. Of equal texts, and of rows with
+    equal keys, one counts: that with the smallest key, clean before toxic.
     """
     spark = docs.sparkSession
     bound_batches(spark)
     texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
     chosen = (labels.where(F.col(key).isNotNull() & F.col("toxic").isNotNull())
-              .select(F.col(key).alias("_key"), (F.col("toxic") > 0).alias("_toxic"))
-              .orderBy(F.xxhash64("_key"), "_key", "_toxic").limit(max_examples))
+              .groupBy(F.col(key).alias("_key")).agg((F.min("toxic") > 0).alias("_toxic"))
+              .orderBy(F.xxhash64("_key"), "_key").limit(max_examples))
     sample = staged(texts.join(F.broadcast(chosen), "_key").groupBy("_text").agg(F.min(F.struct("_key", "_toxic")).alias("_first"))
-                    .select("_first._key", "_first._toxic", "_text"), "labelled-texts")
+                    .groupBy("_first._key").agg(F.min(F.struct("_first._toxic", "_text")).alias("_one"))
+                    .select("_key", "_one._toxic", "_one._text").repartition(spark.sparkContext.defaultParallelism, "_key"), "labelled-texts")
+
+    words = (sample.select("_toxic", "_text").mapInArrow(_words_by_label, "word binary, toxic long, clean long")
+             .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).toArrow())
     sizes = {r["_toxic"]: r["n"] for r in sample.groupBy("_toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     totals = sizes.get(True, 0), sizes.get(False, 0)
-
-    # Only words of several toxic examples can become terms, so no others are counted in clean ones.
-    toxic = texts_with_word(sample.where("_toxic").select("_text"), least=3)
-    clean = texts_with_word(sample.where("not _toxic").select("_text"), toxic) if toxic else {}
-    scored = sorted((-association(n, clean.get(w, 0), *totals), w) for w, n in toxic.items())
-    terms = {w: i for i, (score, w) in enumerate(scored[:MAX_TERMS]) if -score >= LEAST_ASSOCIATION}
-
-    held = texts_with_word(texts.select("_text"), terms) if terms else {}
-    everything = docs.count()
-    idf = np.array([math.log(1 + everything / held.get(w, 1)) for w in terms])
-
-    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = [Counter(terms[w] for w in split_words(t.as_py()) if w in terms) for t in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([list(c) for c in counts], pa.list_(pa.int64())),
-                                              pa.array([list(c.values()) for c in counts], pa.list_(pa.int64()))],
-                                             ["_key", "_toxic", "terms", "counts"])
-
+    excess = np.maximum(association(words["toxic"].to_numpy(), words["clean"].to_numpy(), *totals) - CHANCE_ASSOCIATION, 0.0)
+    factors = LEAST_FACTOR + np.sqrt(excess / (excess.max(initial=0.0) or 1.0))
+    terms = {w: i for i, w in enumerate(words["word"].to_pylist())}
+
+    shared = spark.sparkContext.broadcast(terms)
+    held = texts.select("_text").mapInArrow(_texts_with_term(lambda: shared.value), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    found = np.ones(len(terms))
+    found[held["term"].to_numpy()] = held["n"].to_numpy()
+    factors = factors * np.log(1 + docs.count() / found)
     kind = docs.schema[key].dataType.simpleString()
-    rows = sorted(((r["_key"], r["_toxic"], dict(zip(r["terms"], r["counts"], strict=True))) for r in
-                   sample.select("_key", "_toxic", "_text")
-                   .mapInArrow(count_terms, f"_key {kind}, _toxic boolean, terms array<long>, counts array<long>").collect()),
-                  key=lambda r: r[0])
-    plain = [toxic for _, toxic, counts in rows if not counts]
-    index = build_index(terms, idf, [r for r in rows if r[2]])
-    return Model(index, *isotonic(*votes_of_examples(index)), (sum(plain) + 0.5) / (len(plain) + 1) if plain else 0.0)
+    vectors = staged(sample.select("_key", "_toxic", "_text").mapInArrow(
+        _vectors(lambda: shared.value), f"_key {kind}, _toxic boolean, terms binary, counts binary"), "labelled-vectors")
+    rows = vectors.orderBy("_key").toArrow()
+    shared.destroy()
+
+    numbers = lambda name: [np.frombuffer(x.as_buffer(), np.int32) for x in rows[name]]
+    index = build_index(terms, factors, list(zip(rows["_key"].to_pylist(), rows["_toxic"].to_pylist(), numbers("terms"), numbers("counts"), strict=True)))
+    known = spark.sparkContext.broadcast(index)
+    votes = vectors.select("_key", "terms", "counts").mapInArrow(_votes_of_others(lambda: known.value), "vote double, toxic double").toArrow()
+    known.destroy()
+    return Model(index, *isotonic(votes["vote"].to_numpy(), votes["toxic"].to_numpy()), totals[0] / max(1, sum(totals)))
 
 
 def _score(model: Model):
     index, memory = model.index, {}
 
     def one(text: str | None) -> tuple[float, list]:
-        counts = Counter(index.terms[w] for w in split_words(text) if w in index.terms)
-        known = tuple(sorted(counts.items()))
+        known = hashlib.blake2b((text or "").encode("utf-8", "replace"), digest_size=16).digest()
         if known not in memory:
-            rows, cosines = nearest(index, *vector(counts, index.idf), NEIGHBOURS) if counts else (np.zeros(0, int), None)
+            terms, counts = _term_counts(index.terms, text)
+            rows, cosines = nearest(index, terms, vector(terms, counts, index.factors), NEIGHBOURS) if len(terms) else (terms, None)
             score = float(np.interp(vote(index, rows, cosines), model.votes, model.rates)) if len(rows) and len(model.votes) else model.base
             if len(memory) >= REMEMBERED:
                 memory.clear()
-            memory[known] = score, [key for r in rows[:NEIGHBOURS] for key in index.keys[r]][:NEIGHBOURS]
+            memory[known] = score, [index.keys[r] for r in rows[:NEIGHBOURS]]
         return memory[known]
 
     return one
@@ -272,8 +297,9 @@ def scorer(spark: SparkSession, model: Model, key_type: str = "bigint"):
 def score_toxicity(docs: DataFrame, model: Model, text: str = "text", key: str = "doc_id") -> DataFrame:
     """For every row of ``docs``: ``score`` (0 to 1) and ``neighbours``, keys of up to ``NEIGHBOURS`` nearest examples.
 
-    A text without terms, null and empty ones included, gets the toxic share of
-    such examples and no neighbours. An empty table gives no rows.
+    A text that shares no word with any example, null and empty ones included,
+    gets the toxic share of all examples and no neighbours. An empty table gives
+    no rows.
     """
     score = scorer(docs.sparkSession, model, docs.schema[key].dataType.simpleString())
     return docs.select(F.col(key), score(F.col(text)).alias("_found")).select(key, "_found.score", "_found.neighbours")

@@ -236,35 +236,51 @@ def test_archives_round_trip(spark):
     assert found == {1: (9, "revisit", 9), 3: (9, "revisit", 9), 9: (9, "response", None), 4: (0, "response", None), 5: (6, "response", None)}
 
 
-def test_votes_equal_brute_force():
-    rng = random.Random(2)
-    terms = {str(i).encode(): i for i in range(12)}
-    idf = np.array([rng.uniform(1, 5) for _ in terms])
-    examples = [(i, i % 3 == 0, {rng.randrange(12): rng.randint(1, 3) for _ in range(rng.randint(1, 3))}) for i in range(600)]
-    index = toxicity.build_index(terms, idf, examples)
-    dense = np.zeros((600, 12))
-    for i, (_, _, counts) in enumerate(examples):
-        places, weights = toxicity.vector(counts, idf)
-        dense[i, places] = weights
-    labels = np.array([e[1] for e in examples], float)
-
-    def expected(query: np.ndarray, but: int | None = None) -> float:
-        cosines = np.minimum(dense @ query, 1.0)
-        if but is not None:
-            cosines[but] = 0
-        near = (cosines >= max(np.sort(cosines)[-toxicity.NEIGHBOURS], 1e-9) - 1e-12)  # all that tie with the last one vote
-        return ((labels / (1.1 - cosines))[near].sum() / (1 / (1.1 - cosines))[near].sum())
-
+def test_neighbours_equal_brute_force():
+    rng = np.random.default_rng(2)
+    factors = rng.uniform(0.1, 5, 40)
+    examples = []
+    for i in range(600):
+        found = np.unique(rng.integers(0, 40, rng.integers(1, 9)))
+        examples.append((i, i % 3 == 0, found, rng.integers(1, 4, len(found))))
+    index = toxicity.build_index({str(i).encode(): i for i in range(40)}, factors, examples)
+    dense = np.zeros((600, 40))
+    for i, (_, _, found, counts) in enumerate(examples):
+        dense[i, found] = toxicity.vector(found, counts, factors)
     for i in range(0, 600, 7):
-        assert np.isclose(toxicity.vote(index, *toxicity.nearest(index, *toxicity.vector(examples[i][2], idf), toxicity.NEIGHBOURS)), expected(dense[i]))
-    votes, toxic, counts = toxicity.votes_of_examples(index)
-    assert counts.sum() == 600 and toxic.sum() == labels.sum()
-    alone = np.array([expected(dense[i], i) for i in range(600)])
-    assert np.allclose(np.sort(np.repeat(votes, counts.astype(int))), np.sort(alone))
-    known, rates = toxicity.isotonic(votes, toxic, counts)
+        for but in (None, index.keys.index(i)):
+            cosines = dense @ dense[i]
+            if but is not None:
+                cosines[i] = 0
+            near = np.flatnonzero(cosines >= max(np.sort(cosines)[-toxicity.NEIGHBOURS] - 1e-12, 1e-9))  # all that tie with the last one
+            rows, found = toxicity.nearest(index, examples[i][2], dense[i, examples[i][2]], toxicity.NEIGHBOURS, but)
+            assert sorted(index.keys[r] for r in rows) == near.tolist()
+            assert np.allclose(found, [cosines[index.keys[r]] for r in rows])
+            weights = 1 / (1.1 - cosines[near])
+            assert np.isclose(toxicity.vote(index, rows, found), weights[near % 3 == 0].sum() / weights.sum())
+
+
+def test_scores_never_fall_as_votes_rise():
+    rng = np.random.default_rng(3)
+    votes = rng.integers(0, 20, 500) / 20
+    known, rates = toxicity.isotonic(votes, (rng.random(500) < votes).astype(float))
     assert (np.diff(known) > 0).all() and (np.diff(rates) > 0).all() and 0 < rates[0] and rates[-1] < 1
 
 
+def test_every_text_that_shares_a_word_has_neighbours(spark):
+    # Made-up texts; "bad" marks the toxic ones.
+    texts = [(i, f"{'bad' if i % 4 == 0 else 'good'} day number{i}") for i in range(80)]
+    odd = [(100, None), (101, ""), (102, "unseen"), (103, "number7"), (104, "bad " * 5000), (104, "good")]
+    docs = spark.createDataFrame(texts + odd, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(80)] + [(None, 1), (3, None)], "doc_id long, toxic int")
+    rows = toxicity.score_toxicity(docs, toxicity.fit(docs, labels)).collect()
+    found = {(r.doc_id, bool(r.neighbours)): r.score for r in rows}
+    assert len(rows) == 86 and {k for k, some in found if not some} == {100, 101, 102}
+    assert all(found[i, True] >= 0.5 if i % 4 == 0 else found[i, True] < 0.5 for i in range(80))
+    assert found[100, False] == found[102, False] == 0.25
+    assert next(r.neighbours[0] for r in rows if r.doc_id == 103) == 7
+
+
 def test_toxicity_and_quality_on_held_out_rows(spark, medium_dir):
     from reconkit.llm.queries import quality_sample, toxicity_scores
 
