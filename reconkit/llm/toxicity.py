@@ -4,9 +4,10 @@ Every word of the labelled examples is a term. Its weight is its TF-IDF, with
 document frequencies from the whole corpus, times a factor that is larger for
 words which toxic examples use more often than clean ones. Examples lie in an
 inverted index whose postings are cut into blocks with the largest weight of
-each. A query opens blocks in order of the best score they could hold and stops
-when no closed block can reach the nearest examples found. These vote by
-distance, and isotonic regression on the examples turns votes into probabilities.
+each. A query first adds up the words that can add most for each posting; the
+blocks' largest weights bound what its other words can add, and only examples that can still be
+among the nearest are completed. The nearest vote by distance, and isotonic
+regression on the examples turns votes into probabilities.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import hashlib
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from reconkit.llm.decontamination import split_words
 from reconkit.llm.staging import bound_batches, staged
 
-MAX_EXAMPLES = 5_000
+MAX_EXAMPLES = 2_500
 """Labelled rows that the index holds at most, chosen by a hash of their key."""
 CHANCE_ASSOCIATION = 10.0
 """Log-likelihood ratio that a word may reach by chance; only what exceeds it raises the word's weight."""
@@ -32,6 +34,8 @@ LEAST_FACTOR = 0.1
 """Factor of words without association, where the most associated word has 1 more."""
 NEIGHBOURS = 15
 BLOCK = 64
+FIRST_SHARE = 0.3
+"""Share of a query's postings that is read first: words that can add much and are rare."""
 _TIE = 1e-12
 """Cosines that differ by less are equal."""
 REMEMBERED = 10_000
@@ -50,12 +54,20 @@ class Index(NamedTuple):
     """Block of each cell."""
     peaks: np.ndarray
     """Largest weight in each cell."""
+    tops: np.ndarray
+    """Largest weight of each term."""
     firsts: np.ndarray
     """Number of each cell's first posting; the next cell's ends them."""
     places: np.ndarray
     """Example of each posting."""
     weights: np.ndarray
     """Weight of each posting."""
+    begins: np.ndarray
+    """Where each example's vector begins in ``held`` and ``own``; the next one's begin ends it."""
+    held: np.ndarray
+    """Terms of the examples, one example after the other."""
+    own: np.ndarray
+    """Their weights."""
     keys: list
     """Key of each example."""
     toxic: np.ndarray
@@ -80,13 +92,16 @@ def build_index(terms: dict[bytes, int], factors: np.ndarray, examples: list[tup
     places = np.repeat(np.arange(len(line)), sizes)
     held = np.concatenate([np.zeros(0, np.int64), *(examples[i][2] for i in line)]).astype(np.int64)
     weights = np.concatenate([np.zeros(0), *(vectors[i] for i in line)])
+    vectors_in_line = np.cumsum([0, *sizes]), held.astype(np.int32), weights
     order = np.lexsort((places, held))
     places, held, weights = places[order], held[order], weights[order]
     cells = held * (len(line) // BLOCK + 1) + places // BLOCK
     firsts = np.flatnonzero(np.diff(cells, prepend=-1))
+    peaks, tops = np.maximum.reduceat(weights, firsts) if len(firsts) else weights, np.zeros(len(factors))
+    np.maximum.at(tops, held[firsts], peaks)
     return Index(terms, factors, np.searchsorted(held[firsts], np.arange(len(factors) + 1)), places[firsts] // BLOCK,
-                 np.maximum.reduceat(weights, firsts) if len(firsts) else weights, np.append(firsts, len(places)),
-                 places.astype(np.int32), weights, [examples[i][0] for i in line], np.array([examples[i][1] for i in line], float))
+                 peaks, tops, np.append(firsts, len(places)),
+                 places, weights, *vectors_in_line, [examples[i][0] for i in line], np.array([examples[i][1] for i in line], float))
 
 
 def _spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,34 +111,60 @@ def _spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.arange(len(of)) + (starts - np.cumsum(sizes) + sizes)[of], of
 
 
+def _add_postings(index: Index, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """What ``terms`` add to the score of each example."""
+    if not len(terms):
+        return np.zeros(len(index.keys))
+    first, end = index.firsts[index.starts[terms]], index.firsts[index.starts[terms + 1]]
+    spans = [slice(a, b) for a, b in zip(first.tolist(), end.tolist(), strict=True)]
+    added = np.concatenate([index.weights[s] for s in spans])
+    added *= np.repeat(weights, end - first)
+    return np.bincount(np.concatenate([index.places[s] for s in spans]), added, minlength=len(index.keys))
+
+
+def _complete(index: Index, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Whole scores of the examples ``rows``."""
+    found, of = _spans(index.begins[rows], index.begins[rows + 1])
+    return np.bincount(of, query[index.held[found]] * index.own[found], minlength=len(rows))
+
+
 def nearest(index: Index, terms: np.ndarray, weights: np.ndarray, k: int, but: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` examples of largest cosine above 0 and all that tie with the last, with their cosines.
 
     Example ``but`` is left out.
     """
-    cells, of = _spans(index.starts[terms], index.starts[terms + 1])
-    blocks, heavy = index.blocks[cells], weights[of]
-    limits = np.bincount(blocks, heavy * index.peaks[cells], minlength=1)
-    order = np.argsort(-limits, kind="stable")
-    scores, least, done, step = np.zeros(len(index.keys)), 0.0, 0, 4
-    while True:
-        chosen = order[done:done + step]
-        chosen = chosen[(limits[chosen] > 0) & (limits[chosen] >= least)]
-        if not len(chosen):
-            break
-        opened = np.zeros(len(limits), bool)
-        opened[chosen] = True
-        here = np.flatnonzero(opened[blocks])
-        found, cell = _spans(index.firsts[cells[here]], index.firsts[cells[here] + 1])
-        scores += np.bincount(index.places[found], heavy[here][cell] * index.weights[found], minlength=len(scores))
-        if but is not None:
-            scores[but] = 0
-        if len(scores) >= k:
-            least = max(0.0, np.partition(scores, -k)[-k] - _TIE)
-        done, step = done + len(chosen), 2 * step
-    rows = np.flatnonzero((scores > 0) & (scores >= least))
-    rows = rows[np.argsort(-scores[rows], kind="stable")]
-    return rows, np.minimum(scores[rows], 1.0)
+    first, end = index.starts[terms], index.starts[terms + 1]
+    postings = index.firsts[end] - index.firsts[first]
+    order = np.argsort(postings / (weights * index.tops[terms] + _TIE), kind="stable")
+    read = np.cumsum(postings[order])
+    cut = int(np.searchsorted(read, FIRST_SHARE * read[-1], "right")) if len(read) else 0
+    early, late = order[:cut], order[cut:]
+    scores = _add_postings(index, terms[early], weights[early])
+    cells, of = _spans(first[late], end[late])
+    limits = np.bincount(index.blocks[cells], weights[late][of] * index.peaks[cells], minlength=len(scores) // BLOCK + 1)
+    most = scores + np.repeat(limits, BLOCK)[:len(scores)]
+    if but is not None:
+        most[but] = 0
+    query = np.zeros(len(index.factors))
+    query[terms] = weights
+
+    # The examples that could score best are completed first, which raises the bar for the others.
+    rows = np.argpartition(-most, 2 * k)[:2 * k] if len(most) > 2 * k else np.arange(len(most))
+    found = _complete(index, rows, query)
+    least = np.partition(found, -k)[-k] - _TIE if len(found) >= k else 0.0
+    most[rows] = 0
+    others = np.flatnonzero((most > 0) & (most >= least))
+    if len(others) * len(index.own) < read[-1:].sum() * len(scores):
+        rest = _complete(index, others, query)
+    else:
+        rest = (scores + _add_postings(index, terms[late], weights[late]))[others]
+    rows, found = np.append(rows, others), np.append(found, rest)
+    if but is not None:
+        found[rows == but] = 0
+    least = np.partition(found, -k)[-k] - _TIE if len(found) >= k else 0.0
+    near = np.flatnonzero((found > 0) & (found >= least))
+    near = near[np.lexsort((rows[near], -found[near]))]
+    return rows[near], np.minimum(found[near], 1.0)
 
 
 def vote(index: Index, rows: np.ndarray, cosines: np.ndarray) -> float:
@@ -182,7 +223,9 @@ def _texts_with_term(terms: Callable[[], dict[bytes, int]]):
 
 def _term_counts(terms: dict[bytes, int], text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """The text's distinct terms, sorted, and how often each occurs."""
-    return np.unique(np.array([terms[w] for w in split_words(text) if w in terms], np.int32), return_counts=True)
+    words = split_words(text)
+    found = np.fromiter(map(terms.get, words, repeat(-1)), np.int32, len(words))
+    return np.unique(found[found >= 0], return_counts=True)
 
 
 def _vectors(terms: Callable[[], dict[bytes, int]]):
