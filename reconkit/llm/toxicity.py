@@ -72,6 +72,8 @@ class Index(NamedTuple):
     """Key of each example."""
     toxic: np.ndarray
     """1 for toxic examples, else 0."""
+    query: np.ndarray
+    """A zero for each term; holds the weights of a query while it runs."""
 
 
 def vector(terms: np.ndarray, counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
@@ -101,7 +103,8 @@ def build_index(terms: dict[bytes, int], factors: np.ndarray, examples: list[tup
     np.maximum.at(tops, held[firsts], peaks)
     return Index(terms, factors, np.searchsorted(held[firsts], np.arange(len(factors) + 1)), places[firsts] // BLOCK,
                  peaks, tops, np.append(firsts, len(places)),
-                 places, weights, *vectors_in_line, [examples[i][0] for i in line], np.array([examples[i][1] for i in line], float))
+                 places, weights, *vectors_in_line, [examples[i][0] for i in line], np.array([examples[i][1] for i in line], float),
+                 np.zeros(len(factors)))
 
 
 def _spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,10 +125,10 @@ def _add_postings(index: Index, terms: np.ndarray, weights: np.ndarray) -> np.nd
     return np.bincount(np.concatenate([index.places[s] for s in spans]), added, minlength=len(index.keys))
 
 
-def _complete(index: Index, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Whole scores of the examples ``rows``."""
+def _complete(index: Index, rows: np.ndarray) -> np.ndarray:
+    """Whole scores of the examples ``rows`` for the query in ``index.query``."""
     found, of = _spans(index.begins[rows], index.begins[rows + 1])
-    return np.bincount(of, query[index.held[found]] * index.own[found], minlength=len(rows))
+    return np.bincount(of, index.query[index.held[found]] * index.own[found], minlength=len(rows))
 
 
 def nearest(index: Index, terms: np.ndarray, weights: np.ndarray, k: int, but: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -145,19 +148,19 @@ def nearest(index: Index, terms: np.ndarray, weights: np.ndarray, k: int, but: i
     most = scores + np.repeat(limits, BLOCK)[:len(scores)]
     if but is not None:
         most[but] = 0
-    query = np.zeros(len(index.factors))
-    query[terms] = weights
+    index.query[terms] = weights
 
     # The examples that could score best are completed first, which raises the bar for the others.
     rows = np.argpartition(-most, 2 * k)[:2 * k] if len(most) > 2 * k else np.arange(len(most))
-    found = _complete(index, rows, query)
+    found = _complete(index, rows)
     least = np.partition(found, -k)[-k] - _TIE if len(found) >= k else 0.0
     most[rows] = 0
     others = np.flatnonzero((most > 0) & (most >= least))
     if len(others) * len(index.own) < read[-1:].sum() * len(scores):
-        rest = _complete(index, others, query)
+        rest = _complete(index, others)
     else:
         rest = (scores + _add_postings(index, terms[late], weights[late]))[others]
+    index.query[terms] = 0
     rows, found = np.append(rows, others), np.append(found, rest)
     if but is not None:
         found[rows == but] = 0
