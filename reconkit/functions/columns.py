@@ -145,6 +145,12 @@ def normalized_reference(supplied: str | Column, raw: str | Column,
     return F.coalesce(supplied_ref, found, F.upper(F.trim(col(raw))))
 
 
+def linking_reference(supplied: str | Column, raw: str | Column) -> Column:
+    """The normalized reference where it can tie transactions together: NULL if it holds only white space."""
+    reference = normalized_reference(supplied, raw)
+    return F.when(reference.rlike(r"(?U)\S"), reference)
+
+
 def reference_source(supplied: str | Column, raw: str | Column,
                      pattern: str = LEDGER_REFERENCE_PATTERN) -> Column:
     supplied_ref = F.nullif(F.trim(col(supplied)), F.lit(""))
