@@ -154,12 +154,15 @@ def test_short_shared_passages_stay_once(spark):
     assert {r.doc_id: (r.text.splitlines(), r.n_removed_lines, r.n_removed) for r in found} == expected
 
 
-def test_benchmark_hits(spark, docs):
+@pytest.mark.parametrize("part_bytes", [1 << 20, 5_000])
+def test_benchmark_hits(spark, docs, part_bytes):
+    """Also with an item of several pieces, and a benchmark that takes several scans."""
     texts = _texts()
     words = texts[-1].lower().split()
-    items = [("x", " ".join(words[50:70])), ("y", "one two"), ("z", None), ("w", texts[11])]
+    items = [("x", " ".join(words[50:70])), ("y", "one two"), ("z", None), ("w", texts[11]), ("long", " ".join(words[3000:5500]))]
     windows = [(name, w[i:i + 13]) for name, t in items if (w := split_words(t)) for i in range(max(1, len(w) - 12))]
-    found = {r.doc_id: r for r in benchmark_hits(docs, spark.createDataFrame(items, "item_id string, text string")).collect()}
+    found = {r.doc_id: r for r in benchmark_hits(
+        docs, spark.createDataFrame(items, "item_id string, text string"), part_bytes=part_bytes).collect()}
     for i, text in enumerate(texts):
         own, hit, names = split_words(text), set(), set()
         for name, window in windows:
