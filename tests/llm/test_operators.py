@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import random
+import re
+import zlib
 
 import numpy as np
 import pytest
@@ -63,7 +66,10 @@ def test_exact_duplicates(docs):
     for i, text in enumerate(_texts()):
         groups.setdefault(" ".join(f"|{text or ''}|".split()), []).append(i)
     expected = {i: (min(g), len(g)) for g in groups.values() for i in g}
-    assert {r.doc_id: (r.keep_id, r.group_size) for r in exact_duplicates(docs).collect()} == expected
+    found = exact_duplicates(docs).collect()
+    assert {r.doc_id: (r.keep_id, r.group_size) for r in found} == expected
+    normal = [re.sub(r"[ \t-\r]+", " ", text or "") for text in _texts()]
+    assert all(r.text_sha256 == hashlib.sha256(normal[r.doc_id].encode()).hexdigest() for r in found)
 
 
 def test_golomb_round_trip():
@@ -171,6 +177,7 @@ def test_benchmark_hits(spark, docs, part_bytes):
                     hit.update(range(at, at + len(window)))
                     names.add(name)
         assert (found[i].n_words, found[i].n_hit, found[i].n_items) == (len(own), len(hit), len(names))
+        assert found[i].contaminated == (len(hit) > 0 and len(hit) / len(own) >= 0.05)
         assert found[i].items_sha256 == hashlib.sha256(",".join(sorted(names)).encode()).hexdigest()
 
 
@@ -212,6 +219,8 @@ def test_shards(docs):
         own = sorted(r.slot for r in rows if r.shard == shard)
         assert own == list(range(len(own)))
     assert len({r.shard for r in rows if r.doc_id in (5, 6)}) == 1
+    bodies = [(text or "").encode() for text in _texts()]
+    assert {r.doc_id: (r.size, r.text_crc32) for r in rows} == {i: (len(b) + 16, zlib.crc32(b)) for i, b in enumerate(bodies)}
 
 
 def test_one_large_group_leaves_no_shard_empty():
@@ -235,7 +244,10 @@ def test_archives_round_trip(spark):
     pages = [(1, "http://a/", "<p>é</p>"), (3, None, "<p>é</p>"), (9, "http://b/", "<p>é</p>"), (4, "http://c/", None), (5, "u", "x\r\n\r\ny")]
     folder = f"{checkpoint_dir(spark)}/archive-test-{unique_suffix()}"
     write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), folder, roll_bytes=1)
-    found = {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in read_archives(spark, folder).collect()}
+    rows = read_archives(spark, folder).collect()
+    digests = {i: base64.b32encode(hashlib.sha1((html or "").encode()).digest()).decode() for i, _, html in pages}
+    assert {r.page_id: r.payload_digest for r in rows} == digests
+    found = {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in rows}
     assert found == {1: (9, "revisit", 9), 3: (9, "revisit", 9), 9: (9, "response", None), 4: (0, "response", None), 5: (6, "response", None)}
 
 
