@@ -69,6 +69,13 @@ def test_output_independent_of_partitioning(spark, small_dir):
     assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
 
 
+def test_crowded_keys_give_the_same_results(spark, odd_dir):
+    t = load_tables(spark, odd_dir)
+    few, many = (reconcile(t.internal_transactions, t.external_transactions, t.reconciliation_runs, crowd_rows=n)
+                 for n in (10**6, 2))
+    assert sorted(map(tuple, few.collect()), key=repr) == sorted(map(tuple, many.collect()), key=repr)
+
+
 @pytest.mark.parametrize("partitions", [3, 8, 29])
 def test_row_numbers_equal_those_of_a_window(spark, partitions):
     # Made-up rows: one group holding most rows, several small ones, one without a key.

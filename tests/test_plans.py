@@ -41,3 +41,9 @@ def test_duplicates_are_found_without_windows_over_their_key(spark, small_dir):
 def test_reports_prune_columns(spark, small_dir):
     plan = _plan(reporting.monthly_summary(spark, small_dir))
     assert "internal_transactions" not in plan and "external_transactions" not in plan
+
+
+def test_exact_pass_shuffles_its_rows_once(spark, small_dir):
+    sides = matching.internal_sides(load_tables(spark, small_dir).internal_transactions)
+    aside = matching.set_duplicates_aside(sides, crowded=False)
+    assert _plan(matching.positional_pass(aside, matching.PASSES[0], crowded=False)).count("Exchange ") == 1
