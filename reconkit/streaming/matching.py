@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from reconkit.operators.matching import external_sides, internal_sides, reconcile
 from reconkit.operators.runs import assign_run
+from reconkit.session import materialised
 from reconkit.sources.tables import latest_statement_lines
 from reconkit.streaming.statements import STATEMENT_COLUMNS, read_log, statement_stream
 
@@ -37,21 +38,22 @@ EMITTED_COLUMNS = [
 
 
 def _log_ids(spark: SparkSession, folder: str, column: str, before: int) -> DataFrame | None:
+    """Ids in ``column`` of earlier batches, for a merge join: stored ids are compact, but a broadcast of them isn't."""
     log = read_log(spark, folder, before_batch=before)
-    return None if log is None else log.select(F.col(column).alias("_id")).where(F.col("_id").isNotNull())
+    return None if log is None else log.select(F.col(column).alias("_id")).where(F.col("_id").isNotNull()).hint("merge")
 
 
 def ledger_candidates(ledger: DataFrame, pool: DataFrame) -> DataFrame:
     """Ledger rows sharing a pass key with some pooled line."""
     i_sides = internal_sides(ledger)
     e_sides = external_sides(pool, deduplicate_versions=False)
-    by_ref = e_sides.select("account_id", "ref").distinct()
-    by_amount = e_sides.select("account_id", "amount", "currency", "ttype", "tdate").distinct()
+    by_ref = e_sides.select("account_id", "ref").distinct().hint("merge")
+    by_amount = e_sides.select("account_id", "amount", "currency", "ttype", "tdate").distinct().hint("merge")
     ids = (
         i_sides.join(by_ref, ["account_id", "ref"], "left_semi").select("id")
         .unionByName(i_sides.join(by_amount, ["account_id", "amount", "currency", "ttype", "tdate"],
                                   "left_semi").select("id"))
-        .distinct()
+        .distinct().hint("merge")
     )
     return ledger.join(ids, ledger["internal_transaction_id"] == ids["id"], "left_semi")
 
@@ -73,15 +75,16 @@ def match_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ledger: Da
     open_ledger = ledger
     if done_ledger is not None:
         open_ledger = ledger.join(done_ledger, ledger["internal_transaction_id"] == done_ledger["_id"], "left_anti")
-    candidates = ledger_candidates(open_ledger, pool)
-    results = reconcile(candidates, pool, runs).where(F.col("external_transaction_id").isNotNull())
+    pool = materialised(pool)
+    candidates = materialised(ledger_candidates(open_ledger, pool))
+    results = materialised(reconcile(candidates, pool, runs).where(F.col("external_transaction_id").isNotNull()))
     pairs = results.where(F.col("internal_transaction_id").isNotNull())
     now = batch.agg(F.max(F.to_date("created_at"))).first()[0]
     unpaired = results.where(F.col("internal_transaction_id").isNull())
     lines = latest_statement_lines(pool).select("external_transaction_id", "value_date")
     unpaired = unpaired.join(
         assign_run(lines, "value_date", runs).select(
-            F.col("external_transaction_id").alias("_e"), F.col("run_date").alias("_run_date")),
+            F.col("external_transaction_id").alias("_e"), F.col("run_date").alias("_run_date")).hint("merge"),
         F.col("external_transaction_id") == F.col("_e"), "left",
     )
     aged = F.col("_run_date").isNotNull() & (F.col("_run_date") < F.lit(now))
@@ -89,7 +92,7 @@ def match_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ledger: Da
         "batch_id", F.lit(batch_id).cast("long"))
     emitted.select(*EMITTED_COLUMNS).drop("batch_id").write.mode("overwrite").parquet(
         f"{emitted_dir}/batch_id={batch_id}")
-    still = unpaired.where(~aged).select(F.col("external_transaction_id").alias("_id"))
+    still = unpaired.where(~aged).select(F.col("external_transaction_id").alias("_id")).hint("merge")
     pool.join(still, pool["external_transaction_id"] == still["_id"], "left_semi").write.mode("overwrite").parquet(
         f"{pending_dir}/batch_id={batch_id}")
 

@@ -7,6 +7,7 @@ import pytest
 from reconkit.operators import duplicates, matching
 from reconkit.plans import analytics, dashboard, reporting, validation
 from reconkit.sources.tables import load_tables
+from reconkit.streaming import matching as stream_matching
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -47,3 +48,8 @@ def test_exact_pass_shuffles_its_rows_once(spark, small_dir):
     sides = matching.internal_sides(load_tables(spark, small_dir).internal_transactions)
     aside = matching.set_duplicates_aside(sides, crowded=False)
     assert _plan(matching.positional_pass(aside, matching.PASSES[0], crowded=False)).count("Exchange ") == 1
+
+
+def test_ledger_candidates_are_found_without_broadcasts(spark, small_dir):
+    t = load_tables(spark, small_dir)
+    assert "Broadcast" not in _plan(stream_matching.ledger_candidates(t.internal_transactions, t.external_transactions))
