@@ -342,8 +342,9 @@ def late_statement_lines(external: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def runs_without_results(runs: DataFrame, results: DataFrame) -> DataFrame:
+    # Distinct first: few runs share all results, and a join would gather those of a run in one task.
     return runs.join(
-        results.select("reconciliation_run_id"), "reconciliation_run_id", "left_anti"
+        results.select("reconciliation_run_id").distinct(), "reconciliation_run_id", "left_anti"
     ).select("reconciliation_run_id", "run_date", "period_start_date", "period_end_date", "run_status")
 
 

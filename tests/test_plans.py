@@ -50,6 +50,10 @@ def test_exact_pass_shuffles_its_rows_once(spark, small_dir):
     assert _plan(matching.positional_pass(aside, matching.PASSES[0], crowded=False)).count("Exchange ") == 1
 
 
+def test_runs_are_joined_with_distinct_run_ids(spark, small_dir):
+    assert "Aggregate" in _plan(analytics.runs_without_results(spark, small_dir))
+
+
 def test_ledger_candidates_are_found_without_broadcasts(spark, small_dir):
     t = load_tables(spark, small_dir)
     assert "Broadcast" not in _plan(stream_matching.ledger_candidates(t.internal_transactions, t.external_transactions))
