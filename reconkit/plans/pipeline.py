@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reconkit.operators import checks, constraints
 from reconkit.plans import quality, validation
 from reconkit.plans.common import DEFAULT_AS_OF
-from reconkit.session import job_output_dir, remove_own_folder, unique_suffix
+from reconkit.session import job_output_dir, materialised, remove_own_folder, unique_suffix
 from reconkit.sources.schemas import LOAD_ORDER, primary_key
 from reconkit.sources.tables import Tables, load_tables
 from reconkit.sources.writers import write_table
@@ -66,55 +66,69 @@ RUN_VALIDATION_SUITE_SQL = "\nUNION ALL\n".join([
 # Load and validate ------------------------------------------------------------------
 
 
-def split_valid(t: Tables, name: str, violations: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(distinct rows flagged ``_rejected``, quarantine rows, duplicate-key quarantine rows) of one table."""
-    pk = primary_key(name)
+def suspect_keys(df: DataFrame, name: str, violations: DataFrame) -> DataFrame:
+    """``_suspect``: the keys, as text, that several rows of a table hold or that its violations name."""
+    key = F.col(primary_key(name))
+    held = df.where(key.isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    named = violations.where(F.col("row_key").isNotNull()).select(F.col("row_key").alias("_suspect"))
+    return held.select(key.cast("string").alias("_suspect")).unionByName(named).distinct()
+
+
+def split_valid(df: DataFrame, name: str, violations: DataFrame, stage_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(sound rows, distinct other rows flagged ``_rejected``, duplicate-key quarantine rows) of one table.
+
+    A row that holds its key alone and breaks no rule is sound as it stands.
+    Only the others are compared with each other, column by column.
+    """
+    pk, key = primary_key(name), constraints.row_key(name)
+    suspects = materialised(suspect_keys(df, name, violations), stage_dir)
+    sound = df.where(F.col(pk).isNotNull()).join(suspects, key == suspects["_suspect"], "left_anti")
+    others = df.join(suspects, key == suspects["_suspect"], "left_semi").unionByName(df.where(F.col(pk).isNull()))
     # Distinct rows with how many raw copies each had: one aggregation gives both counts.
-    distinct = t[name].groupBy(*t[name].columns).agg(F.count(F.lit(1)).alias("_copies"))
-    bad = violations.where(F.col("table_name") == name).select(F.col("row_key").alias("_bad_key")).distinct()
+    distinct = materialised(others.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies")), stage_dir)
+    bad = violations.select(F.col("row_key").alias("_bad_key")).distinct()
     dup = (
         distinct.where(F.col(pk).isNotNull()).groupBy(pk).agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1).select(F.col(pk).alias("_dup_key"))
     )
-    key = constraints.row_key(name)
     flagged = (
-        distinct.join(bad, key.eqNullSafe(bad["_bad_key"]), "left")
+        distinct.join(bad.withColumn("_bad", F.lit(True)), key.eqNullSafe(bad["_bad_key"]), "left")
         .join(dup, F.col(pk) == dup["_dup_key"], "left")
-        .withColumn("_rejected", F.col("_bad_key").isNotNull() | F.col("_dup_key").isNotNull())
-        .drop("_bad_key", "_dup_key")
+        .withColumn("_rejected", F.col("_bad").isNotNull() | F.col("_dup_key").isNotNull())
+        .drop("_bad", "_bad_key", "_dup_key")
     )
     dup_rows = dup.select(
         F.lit(name).alias("table_name"), F.lit("duplicate_primary_key").alias("rule"),
         F.col("_dup_key").cast("string").alias("row_key"),
     )
-    return flagged, violations.where(F.col("table_name") == name), dup_rows
+    return sound, materialised(flagged, stage_dir), dup_rows
 
 
 def _load_one(spark: SparkSession, t: Tables, name: str, violations: DataFrame, out_dir: str) -> tuple:
-    flagged, bad_rows, dup_rows = split_valid(t, name, violations)
-    stage = f"{out_dir}/_stage/{name}"
-    write_table(flagged, stage)
-    staged = spark.read.parquet(stage)
-    counts = staged.agg(
-        F.sum("_copies").alias("raw_rows"),
+    bad_rows = violations.where(F.col("table_name") == name)
+    sound, others, dup_rows = split_valid(t[name], name, bad_rows, f"{out_dir}/_stage")
+    counts = others.agg(
+        F.sum("_copies").alias("copies"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.count_if(F.col("_rejected")).alias("rejected_rows"),
     ).first()
-    write_table(staged.where(~F.col("_rejected")).drop("_rejected", "_copies"), f"{out_dir}/tables/{name}.parquet")
-    write_table(staged.where("_rejected").drop("_rejected", "_copies").withColumn("row_key", constraints.row_key(name)),
+    kept = others.where(~F.col("_rejected")).drop("_rejected", "_copies")
+    write_table(sound.unionByName(kept), f"{out_dir}/tables/{name}.parquet")
+    write_table(others.where("_rejected").drop("_rejected", "_copies").withColumn("row_key", constraints.row_key(name)),
                 f"{out_dir}/rejected/{name}.parquet")
     loaded = spark.read.parquet(f"{out_dir}/tables/{name}.parquet").count()
-    summary = (name, counts.raw_rows or 0, counts.distinct_rows, counts.rejected_rows, loaded)
-    return summary, bad_rows.unionByName(dup_rows)
+    distinct_rows = loaded + counts.rejected_rows
+    raw_rows = distinct_rows - counts.distinct_rows + (counts.copies or 0)
+    return (name, raw_rows, distinct_rows, counts.rejected_rows, loaded), bad_rows.unionByName(dup_rows)
 
 
 def load_and_validate(spark: SparkSession, t: Tables, out_dir: str, parallelism: int = 4) -> DataFrame:
     """Validate all nine tables, quarantine offending rows, write valid rows; one count row per table.
 
     All rules are evaluated on the raw input before anything is written, so
-    foreign keys are judged against the raw parent tables. Each table's
-    distinct rows are flagged and staged once; its counts and its valid rows
-    are read from that stage. ``quarantine`` lists table, rule and key of each
+    foreign keys are judged against the raw parent tables. Only rows that share
+    their key or break a rule are shuffled and staged; all others go from the
+    input to the valid rows. ``quarantine`` lists table, rule and key of each
     violation; ``rejected/<table>.parquet`` holds the rejected rows themselves,
     with that key as ``row_key``. The nine tables are independent jobs and are
     submitted concurrently. Tables are written with overwrite, so a restart

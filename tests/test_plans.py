@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from reconkit.operators import duplicates, matching
-from reconkit.plans import analytics, dashboard, reporting, validation
+from reconkit.plans import analytics, dashboard, pipeline, reporting, validation
 from reconkit.sources.tables import load_tables
 from reconkit.streaming import matching as stream_matching
 
@@ -57,3 +57,11 @@ def test_runs_are_joined_with_distinct_run_ids(spark, small_dir):
 def test_ledger_candidates_are_found_without_broadcasts(spark, small_dir):
     t = load_tables(spark, small_dir)
     assert "Broadcast" not in _plan(stream_matching.ledger_candidates(t.internal_transactions, t.external_transactions))
+
+
+def test_loading_shuffles_only_keys_of_sound_rows(spark, small_dir, tmp_path):
+    t = load_tables(spark, small_dir)
+    none = spark.createDataFrame([], "table_name string, rule string, row_key string")
+    sound, others, _ = pipeline.split_valid(t.internal_transactions, "internal_transactions", none, str(tmp_path))
+    assert "hashpartitioning" not in _plan(sound)
+    assert sound.count() == t.internal_transactions.count() and others.count() == 0
