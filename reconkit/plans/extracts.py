@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reconkit.functions.columns import DEFAULT_AGING_THRESHOLD_DAYS, is_open
 from reconkit.operators import dashboard, reports
-from reconkit.operators.detail import reconciliation_detail, result_outline
+from reconkit.operators.detail import DETAIL_COLUMNS, reconciliation_detail, result_outline
 from reconkit.plans.common import DEFAULT_AS_OF, RECONCILIATION_DETAIL_SQL
+from reconkit.plans.reconciliation import stage_folder
 from reconkit.plans.reporting import (
     AGED_EXCEPTIONS_SQL,
     AGED_SELECT_SQL,
@@ -25,7 +27,7 @@ from reconkit.plans.reporting import (
     RECONCILIATION_ACCURACY_SQL,
     RECONCILIATION_DETAIL_QUERY_SQL,
 )
-from reconkit.session import job_output_dir
+from reconkit.session import job_output_dir, materialised, remove_own_folder
 from reconkit.sources.extracts import dataset_inventory, export_report, merge_report_csv, read_extract, read_report_csv
 from reconkit.sources.schemas import SCHEMAS, TABLE_NAMES
 from reconkit.sources.tables import Tables, load_tables
@@ -62,11 +64,19 @@ def _schema_of(df: DataFrame, columns: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, fields[c].dataType, True) for c in columns])
 
 
-def extract_frames(t: Tables, as_of: str | dt.date) -> dict[str, tuple[DataFrame, list]]:
-    """The four extracts as (rows, sort order)."""
-    matched = reports.detail_where(t, as_of, F.col("exception_code") == "MATCHED").select(*MATCHED_EXTRACT_COLUMNS)
-    open_rows = reports.open_breaks(t, as_of).select(*OPEN_EXTRACT_COLUMNS)
-    aged = reports.aged_exceptions(t, as_of).select(*AGED_EXTRACT_COLUMNS)
+def extract_rows(t: Tables, as_of: str | dt.date) -> DataFrame:
+    """Matched and open results with every column that an extract takes from the detail."""
+    rows = reports.detail_where(t, as_of, (F.col("exception_code") == "MATCHED") | is_open())
+    wanted = dict.fromkeys([*MATCHED_EXTRACT_COLUMNS, *OPEN_EXTRACT_COLUMNS, *AGED_EXTRACT_COLUMNS])
+    return rows.select(*[c for c in wanted if c in DETAIL_COLUMNS])
+
+
+def extract_frames(t: Tables, as_of: str | dt.date, rows: DataFrame | None = None) -> dict[str, tuple[DataFrame, list]]:
+    """The four extracts as (rows, sort order), from ``rows`` when :func:`extract_rows` are at hand."""
+    rows = extract_rows(t, as_of) if rows is None else rows
+    matched = rows.where(F.col("exception_code") == "MATCHED").select(*MATCHED_EXTRACT_COLUMNS)
+    open_rows = rows.where(is_open()).select(*OPEN_EXTRACT_COLUMNS)
+    aged = reports.with_aging(rows.where(is_open() & (F.col("days_open") > DEFAULT_AGING_THRESHOLD_DAYS))).select(*AGED_EXTRACT_COLUMNS)
     monthly = reports.monthly_summary(result_outline(t)).select(*MONTHLY_EXTRACT_COLUMNS)
     return {
         "matched_transactions": (matched, [_ID]),
@@ -160,10 +170,16 @@ PUBLISH_SQL_TABLES_SQL = "\nUNION ALL\n".join(
 
 
 def publish_tables(spark: SparkSession, t: Tables, out_dir: str, as_of: str | dt.date) -> DataFrame:
+    """Publish the views and write the extracts; results are joined with their transactions once for all extracts."""
     publish_views(spark, t, as_of)
-    written = {}
-    for name, (df, order) in extract_frames(t, as_of).items():
-        written[name] = write_extract(spark, df, order, f"{out_dir}/{name}")
+    stages = stage_folder(spark, "extracts")
+    try:
+        rows = materialised(extract_rows(t, as_of), stages)
+        written = {}
+        for name, (df, order) in extract_frames(t, as_of, rows).items():
+            written[name] = write_extract(spark, df, order, f"{out_dir}/{name}")
+    finally:
+        remove_own_folder(spark, stages)
     return dataset_inventory(spark, written)
 
 
