@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from reconkit.operators import duplicates, matching
-from reconkit.plans import analytics, dashboard, pipeline, reporting, validation
+from reconkit.plans import analytics, dashboard, extracts, pipeline, reporting, validation
+from reconkit.plans.common import DEFAULT_AS_OF
+from reconkit.session import materialised
 from reconkit.sources.tables import load_tables
 from reconkit.streaming import matching as stream_matching
 
@@ -65,3 +67,10 @@ def test_loading_shuffles_only_keys_of_sound_rows(spark, small_dir, tmp_path):
     sound, others, _ = pipeline.split_valid(t.internal_transactions, "internal_transactions", none, str(tmp_path))
     assert "hashpartitioning" not in _plan(sound)
     assert sound.count() == t.internal_transactions.count() and others.count() == 0
+
+
+def test_extracts_share_one_join_with_the_transactions(spark, small_dir, tmp_path):
+    t = load_tables(spark, small_dir)
+    rows = materialised(extracts.extract_rows(t, DEFAULT_AS_OF), str(tmp_path))
+    for df, _ in extracts.extract_frames(t, DEFAULT_AS_OF, rows).values():
+        assert "transactions.parquet" not in _plan(df)
