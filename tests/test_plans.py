@@ -74,3 +74,11 @@ def test_extracts_share_one_join_with_the_transactions(spark, small_dir, tmp_pat
     rows = materialised(extracts.extract_rows(t, DEFAULT_AS_OF), str(tmp_path))
     for df, _ in extracts.extract_frames(t, DEFAULT_AS_OF, rows).values():
         assert "transactions.parquet" not in _plan(df)
+
+
+def test_matcher_takes_more_tasks_for_more_rows(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(matching, "TASK_ROWS", 10)
+    assert matching.crowded_keys(spark.range(95), ["id"], 5) == ([], 10)
+    sides = matching.internal_sides(load_tables(spark, small_dir).internal_transactions)
+    plan = _plan(matching.set_duplicates_aside(sides, crowded=False, tasks=10))
+    assert plan.count("Exchange ") == 1 and ", 10), REPARTITION_BY_NUM" in plan
