@@ -22,6 +22,7 @@ window, which leaves them hash-partitioned on the id for the lookup join.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,8 +74,29 @@ def result_outline(t: Tables, as_of: str | dt.date | None = None) -> DataFrame:
     return out
 
 
-def enrich_outline(outline: DataFrame, t: Tables, as_of: str | dt.date) -> DataFrame:
-    """Add both transaction sides, the account, the fund and the derived columns."""
+# Columns of the detail that come from a statement line, by their name there.
+_LINE_COLUMNS = {
+    "account_id": "_e_account",
+    "external_reference": "external_reference",
+    "matching_reference": "external_matching_reference",
+    "transaction_type": "external_transaction_type",
+    "direction": "external_direction",
+    "currency_code": "external_currency",
+    "amount": "external_amount",
+    "value_date": "external_value_date",
+    "booking_date": "external_booking_date",
+}
+
+
+def enrich_outline(outline: DataFrame, t: Tables, as_of: str | dt.date, columns: Iterable[str] | None = None) -> DataFrame:
+    """Add both transaction sides, the account, the fund and the derived columns.
+
+    With ``columns``, statement lines are shuffled with only what these need
+    (:func:`latest_statement_lines`), and their other columns are left out.
+    """
+    line_columns = _LINE_COLUMNS if columns is None else {
+        c: name for c, name in _LINE_COLUMNS.items()
+        if c in ("account_id", "external_reference", "matching_reference") or name in columns}
     internal = t.internal_transactions.select(
         F.col("internal_transaction_id").alias("_i_id"),
         F.col("account_id").alias("_i_account"),
@@ -96,18 +118,8 @@ def enrich_outline(outline: DataFrame, t: Tables, as_of: str | dt.date) -> DataF
         F.col("_wanted_e").isNotNull())
     named = t.external_transactions.join(
         wanted, t.external_transactions["external_transaction_id"] == wanted["_wanted_e"], "left_semi")
-    external = latest_statement_lines(named).select(
-        F.col("external_transaction_id").alias("_e_id"),
-        F.col("account_id").alias("_e_account"),
-        F.col("external_reference"),
-        F.col("matching_reference").alias("external_matching_reference"),
-        F.col("transaction_type").alias("external_transaction_type"),
-        F.col("direction").alias("external_direction"),
-        F.col("currency_code").alias("external_currency"),
-        F.col("amount").alias("external_amount"),
-        F.col("value_date").alias("external_value_date"),
-        F.col("booking_date").alias("external_booking_date"),
-    )
+    external = latest_statement_lines(named, *([] if columns is None else line_columns)).select(
+        F.col("external_transaction_id").alias("_e_id"), *[F.col(c).alias(name) for c, name in line_columns.items()])
     accounts = t.accounts.select(
         F.col("account_id").alias("_a_id"),
         F.col("fund_id").alias("_a_fund"),

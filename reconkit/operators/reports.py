@@ -8,6 +8,7 @@ Global sorts (worklists) are range-partitioned by Spark; no operator collects.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,9 +49,10 @@ AGED_COLUMNS = [
 _ID = "reconciliation_result_id"
 
 
-def detail_where(t: Tables, as_of: str | dt.date, predicate) -> DataFrame:
-    """Detail rows meeting ``predicate`` (over outline columns), filtered before enrichment."""
-    return enrich_outline(result_outline(t, as_of).where(predicate), t, as_of)
+def detail_where(t: Tables, as_of: str | dt.date, predicate, columns: Iterable[str] | None = None) -> DataFrame:
+    """Detail rows meeting ``predicate`` (over outline columns), filtered before enrichment; only ``columns`` when given."""
+    rows = enrich_outline(result_outline(t, as_of).where(predicate), t, as_of, columns)
+    return rows if columns is None else rows.select(*columns)
 
 
 def open_breaks(t: Tables, as_of: str | dt.date) -> DataFrame:

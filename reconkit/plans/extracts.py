@@ -66,9 +66,9 @@ def _schema_of(df: DataFrame, columns: list[str]) -> T.StructType:
 
 def extract_rows(t: Tables, as_of: str | dt.date) -> DataFrame:
     """Matched and open results with every column that an extract takes from the detail."""
-    rows = reports.detail_where(t, as_of, (F.col("exception_code") == "MATCHED") | is_open())
     wanted = dict.fromkeys([*MATCHED_EXTRACT_COLUMNS, *OPEN_EXTRACT_COLUMNS, *AGED_EXTRACT_COLUMNS])
-    return rows.select(*[c for c in wanted if c in DETAIL_COLUMNS])
+    return reports.detail_where(t, as_of, (F.col("exception_code") == "MATCHED") | is_open(),
+                                [c for c in wanted if c in DETAIL_COLUMNS])
 
 
 def extract_frames(t: Tables, as_of: str | dt.date, rows: DataFrame | None = None) -> dict[str, tuple[DataFrame, list]]:

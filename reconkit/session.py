@@ -79,7 +79,7 @@ def materialised(df: DataFrame, stage_dir: str | None = None) -> DataFrame:
     if stage_dir is None:
         return cut_lineage(df)
     path = f"{stage_dir}/{unique_suffix()}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -82,3 +82,9 @@ def test_matcher_takes_more_tasks_for_more_rows(spark, small_dir, monkeypatch):
     sides = matching.internal_sides(load_tables(spark, small_dir).internal_transactions)
     plan = _plan(matching.set_duplicates_aside(sides, crowded=False, tasks=10))
     assert plan.count("Exchange ") == 1 and ", 10), REPARTITION_BY_NUM" in plan
+
+
+def test_extracts_read_only_the_columns_they_need_of_statement_lines(spark, small_dir):
+    plan = _plan(extracts.extract_rows(load_tables(spark, small_dir), DEFAULT_AS_OF))
+    assert "matching_reference" in plan
+    assert not [c for c in ("counterparty", "statement_source", "value_date", "booking_date") if c in plan]
