@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -182,3 +183,13 @@ def names_row(id_column: str, row_id: str, key: str) -> Column:
     """
     present = F.col(id_column).isNotNull()
     return (F.coalesce(F.col(id_column), -F.col(row_id)) == F.col(key)) & present
+
+
+def any_rule_fails(rules: list[tuple[str, Column]]) -> Column:
+    """True for rows that meet any violation predicate of ``rules`` (name, predicate); an unknown outcome is none."""
+    return reduce(lambda a, b: a | b, [F.coalesce(broken, F.lit(False)) for _, broken in rules])
+
+
+def failed_rules(rules: list[tuple[str, Column]]) -> Column:
+    """Names of the ``rules`` whose violation predicate a row meets."""
+    return F.filter(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules]), lambda name: name.isNotNull())

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reconkit.functions.columns import any_rule_fails, failed_rules
 from reconkit.sources.schemas import (
     DOMAINS,
     FOREIGN_KEYS,
@@ -39,14 +40,8 @@ def _flagged(df: DataFrame, table: str, rules: list[tuple[str, Column]]) -> Data
     """Rows failing any of ``rules`` (name, violation predicate), one row per failure."""
     if not rules:
         return df.sparkSession.createDataFrame([], "table_name string, rule string, row_key string")
-    failed = F.filter(
-        F.array(*[F.when(pred, F.lit(name)) for name, pred in rules]), lambda x: x.isNotNull()
-    )
-    return (
-        df.select(row_key(table).alias("row_key"), failed.alias("_failed"))
-        .where(F.size("_failed") > 0)
-        .select(F.lit(table).alias("table_name"), F.explode("_failed").alias("rule"), "row_key")
-    )
+    return df.where(any_rule_fails(rules)).select(
+        F.lit(table).alias("table_name"), F.explode(failed_rules(rules)).alias("rule"), row_key(table).alias("row_key"))
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

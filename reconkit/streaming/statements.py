@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from reconkit.functions.columns import signed_amount
+from reconkit.functions.columns import any_rule_fails, failed_rules, signed_amount
 from reconkit.sources.schemas import SCHEMAS, STATEMENT_SOURCES, TRANSACTION_TYPES
 from reconkit.sources.tables import latest_statement_lines
 
@@ -53,15 +53,17 @@ def line_rules(accounts: DataFrame, currencies: DataFrame) -> tuple[list[tuple[s
 
 
 def check_lines(lines: DataFrame, accounts: DataFrame, currencies: DataFrame) -> DataFrame:
-    """Statement lines with ``failed_rules``, the array of rules each line breaks (empty when good)."""
+    """Statement lines with ``is_bad`` and ``failed_rules``, the array of rules each line breaks (empty when good).
+
+    ``is_bad`` costs far less than the array, so select by it and only bad lines need their rules named.
+    """
     rules, (acc, cur) = line_rules(accounts, currencies)
     df = (
         lines.join(acc, lines["account_id"] == acc["_known_account"], "left")
         .join(cur, F.col("currency_code") == cur["_known_currency"], "left")
     )
-    failed = F.filter(F.array(*[F.when(F.coalesce(p, F.lit(False)), F.lit(n)) for n, p in rules]),
-                      lambda x: x.isNotNull())
-    return df.withColumn("failed_rules", failed).drop("_known_account", "_known_currency")
+    return df.withColumns({"is_bad": any_rule_fails(rules), "failed_rules": failed_rules(rules)}).drop(
+        "_known_account", "_known_currency")
 
 
 def _batch_path(folder: str, batch_id: int) -> str:
@@ -83,9 +85,9 @@ def ingest_batch(batch: DataFrame, batch_id: int, accounts: DataFrame, currencie
                  table_dir: str, quarantine_dir: str) -> None:
     """Validate one micro-batch: good lines to the statement log, bad lines to quarantine with their rules."""
     checked = check_lines(batch, accounts, currencies)
-    good = checked.where(F.size("failed_rules") == 0).select(*STATEMENT_COLUMNS)
+    good = checked.where(~F.col("is_bad")).select(*STATEMENT_COLUMNS)
     good.write.mode("overwrite").parquet(_batch_path(table_dir, batch_id))
-    bad = checked.where(F.size("failed_rules") > 0).select(
+    bad = checked.where("is_bad").select(
         *STATEMENT_COLUMNS, F.explode("failed_rules").alias("failed_rule")
     )
     bad.write.mode("overwrite").parquet(_batch_path(quarantine_dir, batch_id))

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from reconkit.operators import duplicates, matching
+from reconkit.operators import constraints, duplicates, matching
 from reconkit.plans import analytics, dashboard, extracts, pipeline, reporting, validation
 from reconkit.plans.common import DEFAULT_AS_OF
 from reconkit.session import materialised
 from reconkit.sources.tables import load_tables
 from reconkit.streaming import matching as stream_matching
+from reconkit.streaming import statements
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -88,3 +90,17 @@ def test_extracts_read_only_the_columns_they_need_of_statement_lines(spark, smal
     plan = _plan(extracts.extract_rows(load_tables(spark, small_dir), DEFAULT_AS_OF))
     assert "matching_reference" in plan
     assert not [c for c in ("counterparty", "statement_source", "value_date", "booking_date") if c in plan]
+
+
+def test_rules_are_named_for_bad_lines_only(spark, small_dir):
+    t = load_tables(spark, small_dir)
+    # Made-up faults for the test: a direction that doesn't exist and a missing amount.
+    lines = t.external_transactions.limit(3).withColumn("_n", F.monotonically_increasing_id()).withColumns({
+        "direction": F.when(F.col("_n") == 1, "UP").otherwise(F.col("direction")),
+        "amount": F.when(F.col("_n") != 2, F.col("amount"))})
+    checked = statements.check_lines(lines, t.accounts, t.currencies)
+    assert [tuple(r) for r in checked.orderBy("_n").select("is_bad", "failed_rules").collect()] == [
+        (False, []), (True, ["direction"]), (True, ["amount"])]
+    # Naming rules takes a lambda, which good lines needn't go through.
+    assert "lambda" in _plan(checked.where("is_bad")) and "lambda" not in _plan(checked.where("not is_bad").drop("failed_rules"))
+    assert _plan(constraints.table_violations(t, "funds")).index("Generate") < _plan(constraints.table_violations(t, "funds")).index("Filter")
