@@ -166,7 +166,7 @@ def operational_controls(t: Tables, as_of: str | dt.date,
     internal_groups = duplicate_group_count(t.internal_transactions, INTERNAL_DUPLICATE_KEY).select(
         F.col("n").alias("internal_duplicate_groups"))
     external_groups = duplicate_group_count(
-        latest_statement_lines(t.external_transactions), EXTERNAL_DUPLICATE_KEY
+        latest_statement_lines(t.external_transactions, *EXTERNAL_DUPLICATE_KEY), EXTERNAL_DUPLICATE_KEY
     ).select(F.col("n").alias("external_duplicate_groups"))
     parts = [_long_form(p, "control_check", "result_count") for p in (counts, internal_groups, external_groups)]
     return reduce(DataFrame.unionByName, parts).orderBy("control_check")

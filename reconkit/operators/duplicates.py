@@ -59,7 +59,7 @@ def duplicate_external_groups(external: DataFrame, key: tuple[str, ...] = EXTERN
     Re-deliveries of one line (same id) are first reduced to one version, so
     they never form a group.
     """
-    lines = latest_statement_lines(external) if deduplicate_versions else external
+    lines = latest_statement_lines(external, *key) if deduplicate_versions else external
     return _groups(lines, key, "external_transaction_id", "external_transaction_ids",
                    "external_reference")
 
