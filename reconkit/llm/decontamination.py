@@ -147,9 +147,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
         shared = spark.sparkContext.broadcast(window_index(own, counts, window))
         hits = texts.mapInArrow(lambda batches, shared=shared: _search(shared.value)(batches),
                                 f"_key {kind}, _same long, n_words long, hits array<binary>, items array<string>")
-        if parts > 1:
-            hits = staged(hits, "benchmark-hits")
-            shared.unpersist()
+        # Written even for a single part: else each task would need a second Python worker for the totals.
+        hits = staged(hits, "benchmark-hits")
+        shared.unpersist()
         if found is None:
             found = hits
         else:

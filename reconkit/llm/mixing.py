@@ -9,6 +9,7 @@ every source advances at the speed of its weight.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,8 +61,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), s
                     key=lambda r: (r[0] is None, r[0] or ""))
     budget = int(share * sum(n for _, n in totals))
     targets = share_targets([n for _, n in totals], [weights[i % len(weights)] for i in range(len(totals))], budget)
-    plan = spark.createDataFrame([(name, n, t) for (name, n), t in zip(totals, targets, strict=True)],
-                                 "_name string, source_size long, target double")
+    plan = spark.createDataFrame(pa.table({
+        "_name": pa.array([name for name, _ in totals], pa.string()), "source_size": pa.array([n for _, n in totals], pa.int64()),
+        "target": pa.array(targets, pa.float64())}))
 
     sums = slim.groupBy("_source", "_block").agg(F.sum("size").alias("_n"))
     before = Window.partitionBy("_source").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

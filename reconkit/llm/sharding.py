@@ -10,7 +10,7 @@ capacity that lets a greedy pass fill the wanted number of shards.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,7 +85,8 @@ def _with_shard(df: DataFrame, sizes: DataFrame, shards: int, block: Column) ->
     atoms = sizes.groupBy("__block").agg(F.sum("__size").alias("size")).toPandas().sort_values("__block")
     _, cuts = minimax_cuts(atoms["size"].to_numpy(), shards)
     atoms["__shard"] = np.searchsorted(cuts, np.arange(len(atoms)), "right").astype("int32")
-    where = df.sparkSession.createDataFrame(pd.DataFrame(atoms[["__block", "__shard"]]), "__block int, __shard int")
+    where = df.sparkSession.createDataFrame(pa.table({
+        "__block": pa.array(atoms["__block"], pa.int32()), "__shard": pa.array(atoms["__shard"], pa.int32())}))
     placed = df.withColumn("__block", block).join(F.broadcast(where), "__block").drop("__block")
     return placed.drop("shard").withColumnRenamed("__shard", "shard")
 

@@ -20,7 +20,7 @@ from reconkit.llm.mixing import mix_sources, share_targets
 from reconkit.llm.near_dedup import near_duplicates
 from reconkit.llm.passage_dedup import remove_repeated_passages
 from reconkit.llm.quality import resample
-from reconkit.llm.sharding import minimax_cuts, shard_documents
+from reconkit.llm.sharding import assign_shards, minimax_cuts, shard_documents
 from reconkit.llm.suffix_sort import deep_shallow_order
 from reconkit.llm.warc import read_archives, write_archives
 from reconkit.session import checkpoint_dir, unique_suffix
@@ -181,6 +181,14 @@ def test_benchmark_hits(spark, docs, part_bytes):
         assert found[i].items_sha256 == hashlib.sha256(",".join(sorted(names)).encode()).hexdigest()
 
 
+def test_tasks_use_one_python_worker_at_most(spark, docs):
+    """A second one in the same task stays with the executor and takes its memory from later jobs."""
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert plan(benchmark_hits(docs, spark.createDataFrame([("x", "one two")], "item_id string, text string"))).count("MapInArrow") == 1
+    placed = plan(assign_shards(spark.range(9).selectExpr("id", "string(id) text"), 3))
+    assert "ExistingRDD" not in placed
+
+
 def test_mix_equals_a_queue(spark):
     assert share_targets([10, 100, 0], [1, 1, 1], 110) == [30.0, 80.0, 0.0]
     rng = random.Random(9)
